@@ -1,8 +1,10 @@
 """Column statistics used to fill, standardise and scale columns.
 
-Every statistic is one aggregate over the whole input, attached to rows as a
-scalar subquery: Spark runs it once, merges the subqueries over the same
-input into one scan, and broadcasts the single result row.  No window without
+Each call computes its statistics as one aggregate over the whole input,
+attached to rows as a single scalar subquery: Spark runs it once and ships the
+one result row to every task.  Callers that chain several rounds of
+statistics checkpoint the (entity-level) input first, so each round scans a
+materialised table instead of re-planning the whole lineage.  No window without
 a partition key is used, so no step funnels the rows through one task.
 """
 
@@ -18,9 +20,14 @@ from duet.functions.expressions import clip
 
 
 def scalars(df: DataFrame, **aggs: Column) -> dict[str, Column]:
-    """Evaluate aggregates over ``df`` once and return each as a scalar column."""
-    stats = df.agg(*[expr.alias(name) for name, expr in aggs.items()])
-    return {name: stats.select(name).scalar() for name in aggs}
+    """Evaluate aggregates over ``df`` once and return each as a scalar column.
+
+    All aggregates form one struct-valued scalar subquery, so Spark computes
+    them in a single pass and reuses the result for every reference.
+    """
+    stats = df.agg(F.struct(*[expr.alias(name) for name, expr in aggs.items()]).alias("s"))
+    row = stats.select("s").scalar()
+    return {name: row.getField(name) for name in aggs}
 
 
 def fill_median(df: DataFrame, cols: Iterable[str], approx: bool = False,

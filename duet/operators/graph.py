@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from duet.functions.expressions import first_non_null, uniform
 from duet.functions.ranking import top_k, with_position
 from duet.functions.stats import fill_median, minmax_scale, scalars
+from duet.session import materialize
 
 # Self-rated traits carried by a node, with the names they take in node profiles.
 NODE_TRAITS = (("attr3_1", "attr"), ("sinc3_1", "sinc"), ("intel3_1", "intel"),
@@ -84,7 +85,7 @@ def node_profiles(clean: DataFrame, approx_median: bool = False) -> DataFrame:
     A constant trait scales to 0 and an all-null trait stays null; age is kept as is.
     """
     traits = [dst for _, dst in NODE_TRAITS]
-    nodes = node_table(clean)
+    nodes = materialize(node_table(clean))
     filled = fill_median(nodes, traits, approx=approx_median)
     return minmax_scale(filled, traits, on_constant=0.0).select("uid", "gender", "age", *traits)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (event dates are UTC days),
 # adaptive execution for runtime re-planning of joins, partitions and skew.
@@ -63,3 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below :func:`shared_dir` for one run's output."""
     return f"{shared_dir(spark)}/duet/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` below the shared folder: cuts the lineage and fixes the rows.
+
+    Used before a table feeds several rounds of statistics, so each round scans
+    the stored rows instead of recomputing them; lost executors re-read the
+    files rather than recomputing the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
