@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duet.operators import curation
 from duet.plans import inputs
+from duet.schemas import schema_of
 from duet.session import fresh_dir
 from duet.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def curate_scorecards(spark: SparkSession, tables_dir: str, output_dir: str | No
     out = output_dir or fresh_dir(spark, "curate_scorecards")
     valid = inputs.valid(spark, tables_dir)
     valid.write.partitionBy("wave").parquet(f"{out}/curated")
-    curated = spark.read.parquet(f"{out}/curated")
+    curated = spark.read.schema(schema_of("scorecards")).parquet(f"{out}/curated")
     curated.where(curation.quarantine_flag()).write.partitionBy("wave").parquet(f"{out}/quarantine")
     return curated_view(curated)
 

@@ -28,20 +28,27 @@ def persona_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _axes(spark, tables_dir)
 
 
-def persona_clusters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Five personas by k-means on the axes; writes the persona table with clusters and the centroids."""
-    out = output_dir or fresh_dir(spark, "persona_clusters")
-    table = personas.persona_table(inputs.valid(spark, tables_dir))
-    table.write.parquet(f"{out}/persons")
-    table = spark.read.parquet(f"{out}/persons")
+def write_persona_clusters(spark: SparkSession, valid: DataFrame, out: str) -> DataFrame:
+    """Fit personas on valid cards; write ``persons`` (with cluster and name) and ``centroids`` below ``out``.
+
+    Returns the clustered persons ``(iid, cluster, name, cx, cy)`` read back.
+    """
+    table = personas.persona_table(valid)
     axes = personas.persona_axes(table)
     centroids = personas.fit_personas(axes)
-    personas.centroid_table(spark, centroids).write.parquet(f"{out}/centroids")
+    cents = personas.centroid_table(spark, centroids)
+    cents.write.parquet(f"{out}/centroids")
     clusters = personas.persona_clusters(axes, centroids)
-    table.join(clusters.select("iid", "cluster", "name"), "iid", "left").write.parquet(f"{out}/persona_clusters")
-    return spark.read.parquet(f"{out}/persona_clusters").select(
-        "iid", "cluster", "name").join(personas.centroid_table(spark, centroids).select("cluster", "cx", "cy"),
-                                       "cluster").select("iid", "cluster", "name", "cx", "cy")
+    table.join(clusters.select("iid", "cluster", "name"), "iid", "left").write.parquet(f"{out}/persons")
+    stored = spark.read.parquet(f"{out}/persons").where("cluster IS NOT NULL")
+    cents = spark.read.parquet(f"{out}/centroids").select("cluster", "cx", "cy")
+    return stored.select("iid", "cluster", "name").join(cents, "cluster").select("iid", "cluster", "name", "cx", "cy")
+
+
+def persona_clusters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Five personas by k-means on the axes; writes the persona table with clusters and the centroids."""
+    out = output_dir or fresh_dir(spark, "persona_clusters")
+    return write_persona_clusters(spark, inputs.valid(spark, tables_dir), out)
 
 
 def _assigned(spark: SparkSession, tables_dir: str):
