@@ -1,10 +1,10 @@
 """Column statistics used to fill, standardise and scale columns.
 
-Each call computes its statistics as one aggregate over the whole input,
-attached to rows as a single scalar subquery: Spark runs it once and ships the
-one result row to every task.  Callers that chain several rounds of
-statistics checkpoint the (entity-level) input first, so each round scans a
-materialised table instead of re-planning the whole lineage.  No window without
+Each call computes its statistics as one aggregate over the whole input (one
+job, partial aggregation in every task, a single result row) and applies them
+as constants.  Callers that chain several rounds of statistics checkpoint the
+(entity-level) input first, so each round scans a materialised table instead
+of recomputing the lineage.  No window without
 a partition key is used, so no step funnels the rows through one task.
 """
 
@@ -20,14 +20,16 @@ from duet.functions.expressions import clip
 
 
 def scalars(df: DataFrame, **aggs: Column) -> dict[str, Column]:
-    """Evaluate aggregates over ``df`` once and return each as a scalar column.
+    """Evaluate aggregates over ``df`` in one job and return each as a typed literal column.
 
-    All aggregates form one struct-valued scalar subquery, so Spark computes
-    them in a single pass and reuses the result for every reference.
+    The result is a single row, so only that row reaches the driver; later
+    expressions use the values as constants, which keeps plans small however
+    many rounds of statistics are chained.
     """
-    stats = df.agg(F.struct(*[expr.alias(name) for name, expr in aggs.items()]).alias("s"))
-    row = stats.select("s").scalar()
-    return {name: row.getField(name) for name in aggs}
+    stats = df.agg(*[expr.alias(name) for name, expr in aggs.items()])
+    types = {f.name: f.dataType for f in stats.schema.fields}
+    row = stats.first()
+    return {name: F.lit(row[name]).cast(types[name]) for name in aggs}
 
 
 def fill_median(df: DataFrame, cols: Iterable[str], approx: bool = False,

@@ -44,14 +44,15 @@ def match_kpis(clean: DataFrame) -> DataFrame:
                          _rate(F.col("matches"), F.col("interactions")).alias("match_rate"))
 
 
-def approx_match_kpis(clean: DataFrame, rsd: float = 0.008) -> DataFrame:
+def approx_match_kpis(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Like :func:`match_kpis`, with HyperLogLog distinct counts instead of a pair shuffle.
 
-    Each task builds a sketch of its pair keys; only sketches move.  With
-    ``rsd = 0.008`` the counts stay within 2% of the exact values in well over
-    95% of runs.
+    Each task builds a sketch of its pair keys (hashed to one long); only
+    sketches move.  ``rsd = 0.01`` selects 2^14 registers, whose standard
+    error of about 0.8% keeps the counts within 2% of the exact values in
+    about 98% of runs.
     """
-    pair = F.struct("wave", "lo", "hi")
+    pair = F.xxhash64("wave", "lo", "hi")
     totals = clean.agg(
         F.approx_count_distinct(pair, rsd).alias("interactions"),
         F.approx_count_distinct(F.when(F.col("match") == 1, pair), rsd).alias("matches"))

@@ -9,6 +9,7 @@ driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -83,15 +84,22 @@ def _member_means(points: DataFrame, centroids) -> list[tuple[int, float, float]
     return [(c, *moved.get(c, (cx, cy))) for c, cx, cy in centroids]
 
 
+def _fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, list[tuple[float, float]]]:
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(vectors)
+    return model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
+
+
 def fit_personas(axes: DataFrame, k: int = 5, seed: int = 42, restarts: int = 10,
-                 max_iter: int = 100, polish_rounds: int = 20) -> list[tuple[int, float, float]]:
+                 max_iter: int = 40, polish_rounds: int = 30) -> list[tuple[int, float, float]]:
     """K-means centroids of the persona axes: best of ``restarts`` MLlib fits, numbered by position.
 
-    Rows with a null axis are left out.  The winning centroids are polished
-    with Lloyd steps (assign, then move each centroid to its members' mean)
-    until assignments settle, so each centroid is the mean of its members.
-    Clusters are numbered by centroid extraversion, then rationality.
-    Returns ``[(cluster, cx, cy), ...]``: ``k`` rows on the driver.
+    Rows with a null axis are left out.  The restarts (seeds ``seed``,
+    ``seed + 1``, ...) are submitted concurrently as independent Spark jobs
+    over one cached input.  The winning centroids are polished with Lloyd
+    steps (assign, then move each centroid to its members' mean) until they
+    settle, so each centroid is the mean of its members.  Clusters are numbered
+    by centroid extraversion, then rationality.  Returns
+    ``[(cluster, cx, cy), ...]``: ``k`` rows on the driver.
     """
     points = axes.where(F.col("extraversion").isNotNull() & F.col("rationality").isNotNull()).select(
         "iid", "extraversion", "rationality")
@@ -100,15 +108,11 @@ def fit_personas(axes: DataFrame, k: int = 5, seed: int = 42, restarts: int = 10
     try:
         if vectors.isEmpty():
             return []
-        best = None
-        for i in range(restarts):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9,
-                           featuresCol="features").fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [tuple(map(float, c)) for c in model.clusterCenters()])
+        with ThreadPoolExecutor(max_workers=restarts) as pool:
+            fits = list(pool.map(lambda i: _fit_once(vectors, k, seed + i, max_iter), range(restarts)))
     finally:
         vectors.unpersist()
+    best = min(fits, key=lambda f: f[0])
     centroids = [(i, cx, cy) for i, (cx, cy) in enumerate(best[1])]
     for _ in range(polish_rounds):
         moved = _member_means(points, centroids)
