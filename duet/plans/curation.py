@@ -9,7 +9,7 @@ from duet.operators import curation
 from duet.plans import inputs
 from duet.schemas import schema_of
 from duet.session import fresh_dir
-from duet.sources.tables import read_table
+from duet.sources.tables import read_table, write_partitioned
 
 CURATED_COLUMNS = ("card_id", "keyed_at", "wave", "iid", "pid", "dec", "dec_o", "match", "attr",
                    "in_quarantine")
@@ -32,9 +32,9 @@ def curate_scorecards(spark: SparkSession, tables_dir: str, output_dir: str | No
     """
     out = output_dir or fresh_dir(spark, "curate_scorecards")
     valid = inputs.valid(spark, tables_dir)
-    valid.write.partitionBy("wave").parquet(f"{out}/curated")
+    write_partitioned(valid, f"{out}/curated")
     curated = spark.read.schema(schema_of("scorecards")).parquet(f"{out}/curated")
-    curated.where(curation.quarantine_flag()).write.partitionBy("wave").parquet(f"{out}/quarantine")
+    write_partitioned(curated.where(curation.quarantine_flag()), f"{out}/quarantine")
     return curated_view(curated)
 
 

@@ -11,6 +11,7 @@ from duet.plans.network import _documents
 from duet.plans.personas import write_persona_clusters
 from duet.schemas import schema_of
 from duet.session import fresh_dir
+from duet.sources.tables import write_partitioned
 
 
 def headline_metrics(clean: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def overview_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     Lines.  Returns the headline metrics row.
     """
     out = output_dir or fresh_dir(spark, "overview_report")
-    inputs.valid(spark, tables_dir).write.partitionBy("wave").parquet(f"{out}/curated")
+    write_partitioned(inputs.valid(spark, tables_dir), f"{out}/curated")
     valid = spark.read.schema(schema_of("scorecards")).parquet(f"{out}/curated")
     clean = curation.clean_encounters(valid)
     funnel.decision_flow(clean).write.parquet(f"{out}/decision_flow")

@@ -23,7 +23,10 @@ BATCH_COLUMN = "_batch_id"
 
 def append_batch(resolved: DataFrame, log_dir: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Append one resolved micro-batch to ``log_dir``, tagged with its batch id."""
-    writer = resolved.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append")
+    tagged = resolved.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    if partition_by:
+        tagged = tagged.hint("rebalance", *partition_by)
+    writer = tagged.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(log_dir)
