@@ -136,6 +136,12 @@ def attach_gender(scores: DataFrame, cards: DataFrame) -> DataFrame:
 SHIFTS = (("d12", "Stage2", "Stage1"), ("df2", "Final", "Stage2"))
 
 
+def stage_shifts(scores: DataFrame, bases: Sequence[str] = BASES) -> DataFrame:
+    """Adds ``{b}_d12 = Stage2 - Stage1`` and ``{b}_df2 = Final - Stage2`` per row (null if either is null)."""
+    return scores.withColumns({f"{b}_{name}": F.col(score_name(b, later)) - F.col(score_name(b, earlier))
+                               for b in bases for name, later, earlier in SHIFTS})
+
+
 def group_shift_gap(with_group: DataFrame, group: str = "gender", by: str = "match",
                     bases: Sequence[str] = BASES) -> DataFrame:
     """Mean shift of group 0 minus mean shift of group 1, per cohort, attribute and shift.

@@ -67,3 +67,21 @@ def triangle_summary(points: DataFrame) -> DataFrame:
         F.avg("interaction_score").alias("mean_interaction_score"), F.avg("decision").alias("mean_decision"),
         F.avg(F.when(F.col("decision") == 1, F.col("interaction_effect"))).alias("effect_yes"),
         F.avg(F.when(F.col("decision") == 0, F.col("interaction_effect"))).alias("effect_no"))
+
+
+def triangle_annotations(points: DataFrame) -> DataFrame:
+    """Marker size and hover text of each triangle point.
+
+    Size is ``20 * effect + 8``.  The text gives the three scores to one
+    decimal and the effect to three, rounded like Python's ``%.1f`` (half to
+    even on the stored binary value), which ``format_number`` with a pattern
+    reproduces and ``%`` formatting in Spark does not.
+    """
+    def num(c, places):
+        return F.expr(f"format_number(`{c}`, '0.{'0' * places}')")
+
+    text = F.concat(F.lit("Pre-attraction: "), num("pre_attraction", 1), F.lit(", Interaction: "),
+                    num("interaction_score", 1), F.lit(", Decision: "), F.col("decision").cast("string"),
+                    F.lit(", Effect: "), num("interaction_effect", 3))
+    return points.select("card_id", (F.lit(20.0) * F.col("interaction_effect") + F.lit(8.0)).alias("size"),
+                         text.alias("text"))
