@@ -22,7 +22,7 @@ from duet.streaming.upsert import BATCH_COLUMN, append_batch, read_log, run_to_e
 
 CARDS_LOG = "cards"
 QUARANTINE_LOG = "quarantine"
-WAVE_TOTALS_LOG = "wave_totals"
+PAIR_LOG = "pairs"
 METRICS_LOG = "metrics"
 FOLLOWUPS_LOG = "followups"
 
@@ -70,31 +70,35 @@ def curate_scorecards_stream(spark: SparkSession, tables_dir: str, output_dir: s
     return curated_view(curated_cards(spark, out))
 
 
+def _pair_keys(df: DataFrame) -> DataFrame:
+    return df.withColumn("lo", F.least("iid", "pid")).withColumn("hi", F.greatest("iid", "pid"))
+
+
 def match_kpis_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Headline match counts kept current while scorecards arrive.
 
-    Each micro-batch updates the card log, then recounts pairs only in the
-    waves it touched (the log is partitioned by wave, so other waves are not
-    read) and appends those per-wave totals.  The current metrics sum the
-    latest totals of every wave and are appended to a metrics log per batch.
+    Each micro-batch updates the card log, then re-derives the status of only
+    the pairs it touched (present as a meeting, matched) from the stored
+    cards of those pairs, and appends the statuses to a pair log.  The work
+    per batch follows the touched pairs, not whole events, so a large event
+    does not get recounted with every batch.  The current metrics count the
+    latest status of every pair; a metrics row is appended per batch.
     """
     out, ckpt = _dirs(spark, "match_kpis_stream", output_dir, checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         resolved = _ingest_cards(batch, batch_id, out)
-        touched = [r.wave for r in resolved.select("wave").distinct().collect()]
+        touched = _pair_keys(resolved.where(F.col("pid").isNotNull())).select("wave", "lo", "hi").distinct()
+        stored = _pair_keys(read_log(spark, f"{out}/{CARDS_LOG}", schema_of("scorecards")))
+        affected = stored.join(touched, ["wave", "lo", "hi"], "left_semi").drop("lo", "hi")
+        pairs = funnel.pair_outcomes(curation.clean_encounters(curation.valid_cards(affected)))
+        status = pairs.select("wave", "lo", "hi", F.lit(1).alias("present"),
+                              F.col("matched").cast("int").alias("matched"))
+        gone = touched.join(status, ["wave", "lo", "hi"], "left_anti").select(
+            "wave", "lo", "hi", F.lit(0).alias("present"), F.lit(0).alias("matched"))
+        append_batch(status.unionByName(gone), f"{out}/{PAIR_LOG}", batch_id)
         resolved.unpersist()
-        if not touched:
-            return
-        cards = curated_cards(spark, out).where(F.col("wave").isin(touched))
-        per_wave = funnel.pair_outcomes(curation.clean_encounters(cards)).groupBy("wave").agg(
-            F.count(F.lit(1)).alias("interactions"), F.count_if(F.col("matched") == 1).alias("matches"))
-        present = per_wave.select("wave").distinct()
-        emptied = spark.createDataFrame([(w,) for w in touched], "wave long").join(present, "wave", "left_anti")
-        zeros = emptied.select("wave", F.lit(0).cast("long").alias("interactions"),
-                               F.lit(0).cast("long").alias("matches"))
-        append_batch(per_wave.unionByName(zeros), f"{out}/{WAVE_TOTALS_LOG}", batch_id)
         current_metrics(spark, out).write.mode("append").parquet(f"{out}/{METRICS_LOG}/batch={batch_id}")
 
     stream = read_table_stream(spark, tables_dir, "scorecards", max_files_per_trigger)
@@ -102,15 +106,15 @@ def match_kpis_stream(spark: SparkSession, tables_dir: str, output_dir: str | No
     return current_metrics(spark, out)
 
 
-WAVE_TOTALS_DDL = "wave long, interactions long, matches long"
+PAIR_STATUS_DDL = "wave long, lo long, hi long, present int, matched int"
 
 
 def current_metrics(spark: SparkSession, out: str) -> DataFrame:
-    """Interactions, matches and match rate from the latest totals of every wave."""
-    logged = read_log(spark, f"{out}/{WAVE_TOTALS_LOG}", StructType.fromDDL(WAVE_TOTALS_DDL), keep_batch=True)
-    latest = curation.latest_per_key(logged, ["wave"], [F.col(BATCH_COLUMN).desc()])
-    sums = latest.agg(F.coalesce(F.sum("interactions"), F.lit(0)).cast("bigint").alias("interactions"),
-                      F.coalesce(F.sum("matches"), F.lit(0)).cast("bigint").alias("matches"))
+    """Interactions, matches and match rate from the latest status of every pair."""
+    logged = read_log(spark, f"{out}/{PAIR_LOG}", StructType.fromDDL(PAIR_STATUS_DDL), keep_batch=True)
+    latest = curation.latest_per_key(logged, ["wave", "lo", "hi"], [F.col(BATCH_COLUMN).desc()])
+    sums = latest.agg(F.count_if(F.col("present") == 1).alias("interactions"),
+                      F.count_if((F.col("present") == 1) & (F.col("matched") == 1)).alias("matches"))
     rate = F.when(F.col("interactions") > 0, F.lit(100.0) * F.col("matches") / F.col("interactions"))
     return sums.select("interactions", "matches", rate.otherwise(F.lit(0.0)).alias("match_rate"))
 

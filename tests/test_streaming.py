@@ -61,3 +61,15 @@ def test_kpi_stream_equals_batch(spark, sf0001, arrivals, tmp_path):
 def test_followups_stream_equals_batch(spark, sf0001, arrivals, tmp_path):
     got = jobs.latest_followups_stream(spark, str(arrivals), str(tmp_path / "out"), max_files_per_trigger=1)
     assert_same(got, duck(sf0001, curation_sql.LATEST_FOLLOWUPS_SQL))
+
+
+def test_kpi_stream_restart(spark, sf0001, tmp_path):
+    src = tmp_path / "in" / "scorecards.parquet"
+    _split(sf0001, "scorecards", str(tmp_path / "all"), 5)
+    os.makedirs(src)
+    out = str(tmp_path / "out")
+    for upto in (2, 5):
+        for i in range(upto):
+            shutil.copy(tmp_path / "all" / f"part-{i:03d}.parquet", src / f"part-{i:03d}.parquet")
+        got = jobs.match_kpis_stream(spark, str(tmp_path / "in"), out, max_files_per_trigger=1)
+    assert_same(got, duck(sf0001, funnel_sql.MATCH_KPIS_SQL))
