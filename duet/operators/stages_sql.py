@@ -112,3 +112,8 @@ SELECT * FROM (
   SELECT row_number() OVER (ORDER BY final_delta DESC, completeness DESC, first_row ASC) AS rank, *
   FROM dscore WHERE final_delta IS NOT NULL)
 WHERE rank <= 5"""
+
+STAGE_MEANS_BY_GENDER_SQL = "WITH " + ATTACH_GENDER_CTE + "\n" + "\nUNION ALL ".join(
+    f"SELECT {g} AS gender, '{b}' AS attribute, '{s}' AS stage, "
+    f"avg(CASE WHEN gender = {g} THEN {b}_{s} END) AS mean FROM gendered"
+    for g in (0, 1) for b in BASES for s in STAGES)

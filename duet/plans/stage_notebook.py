@@ -40,6 +40,15 @@ def attach_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.attach_gender(stages.stage_scores(valid), valid)
 
 
+def stage_means_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How women (0) and men (1) rate each attribute at each stage: mean score per rater gender.
+
+    Over stage scores with the rater's gender attached; both genders, all six
+    attributes and three stages are always present (null when empty).
+    """
+    return stages.stage_means_by_outcome(attach_gender(spark, tables_dir), by="gender")
+
+
 def group_shift_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How women's and men's stage-to-stage shifts differ, overall and by match outcome."""
     return stages.group_shift_gap(attach_gender(spark, tables_dir))

@@ -14,6 +14,7 @@ CASES = [
     (jobs.stage_means, sql.STAGE_MEANS_SQL),
     (jobs.stage_means_by_outcome, sql.STAGE_MEANS_BY_OUTCOME_SQL),
     (jobs.attach_gender, sql.ATTACH_GENDER_SQL),
+    (jobs.stage_means_by_gender, sql.STAGE_MEANS_BY_GENDER_SQL),
     (jobs.group_shift_gap, sql.GROUP_SHIFT_GAP_SQL),
     (jobs.stage_correlation, sql.STAGE_CORRELATION_SQL),
     (jobs.reciprocal_pairs, sql.RECIPROCAL_PAIRS_SQL),
