@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from duet.functions.expressions import clip
 
 
-def scalars(df: DataFrame, **aggs: Column) -> dict[str, Column]:
-    """Evaluate aggregates over ``df`` in one job and return each as a typed literal column.
+def stats_row(df: DataFrame, **aggs: Column) -> tuple[dict, dict[str, Column]]:
+    """Evaluate aggregates over ``df`` in one job: their values, and the same as typed literal columns.
 
     The result is a single row, so only that row reaches the driver; later
     expressions use the values as constants, which keeps plans small however
@@ -28,8 +28,13 @@ def scalars(df: DataFrame, **aggs: Column) -> dict[str, Column]:
     """
     stats = df.agg(*[expr.alias(name) for name, expr in aggs.items()])
     types = {f.name: f.dataType for f in stats.schema.fields}
-    row = stats.first()
-    return {name: F.lit(row[name]).cast(types[name]) for name in aggs}
+    row = stats.first().asDict()
+    return row, {name: F.lit(row[name]).cast(types[name]) for name in aggs}
+
+
+def scalars(df: DataFrame, **aggs: Column) -> dict[str, Column]:
+    """Aggregates over ``df`` as typed literal columns (see :func:`stats_row`)."""
+    return stats_row(df, **aggs)[1]
 
 
 def fill_median(df: DataFrame, cols: Iterable[str], approx: bool = False,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duet.functions.expressions import uniform
-from duet.functions.stats import log_minmax_scale
+from duet.functions.stats import stats_row
 
 # The three columns of each stage: preference weights, perceived weights, self-ratings.
 TRAJECTORY_STAGES = (("attr1_1", "intel1_1", "fun1_1"),
@@ -18,30 +19,48 @@ TRAJECTORY_STAGES = (("attr1_1", "intel1_1", "fun1_1"),
 FALLBACK_STAGE3 = ("attr", "intel", "fun")
 
 
+def _complete(cols: Sequence[str]):
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def trajectory_scores(cards: DataFrame, stages: Sequence[Sequence[str]] = TRAJECTORY_STAGES,
                       fallback: Sequence[str] = FALLBACK_STAGE3, label: str = "dec",
                       top: float = 30.0) -> DataFrame:
     """Stage averages on a 0-30 log scale for cards with all nine stage columns.
 
-    Only when no card is complete does stage 3 switch to ``fallback``
-    (checked with one ``isEmpty``).  Each column is log-scaled separately over
-    the kept cards, then the three of each stage are averaged.
+    Only when no card is complete does stage 3 switch to ``fallback``.  One
+    aggregate over the cards counts the complete cards of both layouts and
+    takes every column's min and max among them, so the choice and the
+    scaling cost a single pass; each column is then log-scaled separately over
+    the kept cards and the three of each stage averaged.
     """
-    stages = [list(s) for s in stages]
-    cols = [c for s in stages for c in s]
-    kept = cards.dropna(subset=cols)
-    if kept.isEmpty():
-        stages = stages[:-1] + [list(fallback)]
-        cols = [c for s in stages for c in s]
-        kept = cards.dropna(subset=cols)
-    renamed = kept.select("card_id", F.col(label).alias("dec"),
-                          *[F.col(c).cast("double").alias(f"s{i}_{j}") for i, s in enumerate(stages)
-                            for j, c in enumerate(s)])
-    scaled_cols = [f"s{i}_{j}" for i, s in enumerate(stages) for j, _ in enumerate(s)]
-    scaled = log_minmax_scale(renamed, scaled_cols, top=top)
-    avgs = [(sum((F.col(f"s{i}_{j}") for j in range(len(s))), F.lit(0.0)) / float(len(s))).alias(f"stage{i + 1}_avg")
-            for i, s in enumerate(stages)]
-    return scaled.select("card_id", "dec", *avgs)
+    layouts = [[list(s) for s in stages], [list(s) for s in stages[:-1]] + [list(fallback)]]
+    aggs = {}
+    for n, layout in enumerate(layouts):
+        cols = [c for s in layout for c in s]
+        ok = _complete(cols)
+        aggs[f"n{n}"] = F.count_if(ok)
+        for c in cols:
+            aggs[f"lo{n}_{c}"] = F.min(F.when(ok, F.col(c)))
+            aggs[f"hi{n}_{c}"] = F.max(F.when(ok, F.col(c)))
+    values, stats = stats_row(cards, **aggs)
+    chosen = 0 if values["n0"] > 0 else 1
+    layout = layouts[chosen]
+    cols = [c for s in layout for c in s]
+    kept = cards.where(_complete(cols))
+    ln2 = math.log(2.0)
+    scaled = {}
+    for c in cols:
+        lo, hi = stats[f"lo{chosen}_{c}"], stats[f"hi{chosen}_{c}"]
+        v = F.log(F.col(c) - lo + 2.0) - F.lit(ln2)
+        span = F.log(hi - lo + 2.0) - F.lit(ln2)
+        scaled[c] = F.when(hi == lo, F.lit(top / 2.0)).otherwise(F.lit(top) * v / span)
+    avgs = [(sum((scaled[c] for c in s), F.lit(0.0)) / float(len(s))).alias(f"stage{i + 1}_avg")
+            for i, s in enumerate(layout)]
+    return kept.select("card_id", F.col(label).alias("dec"), *avgs)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:

@@ -94,3 +94,17 @@ def test_trajectory_report_side_outputs(spark, sf0001, tmp_path):
     assert rows.count() % 3 == 0
     counts = {r.label: r.n for r in spark.read.parquet(f"{out}/label_counts").collect()}
     assert set(counts) == {0, 1}
+
+
+def test_trajectory_fallback_stage3(spark):
+    # Made-up cards without any self-rating: stage 3 falls back to the ratings after the date.
+    cols = "card_id long, dec int, attr1_1 double, intel1_1 double, fun1_1 double, attr2_1 double, " \
+           "intel2_1 double, fun2_1 double, attr3_1 double, intel3_1 double, fun3_1 double, " \
+           "attr double, intel double, fun double"
+    rows = [(1, 1, 10.0, 10.0, 10.0, 1.0, 1.0, 1.0, None, 5.0, 5.0, 2.0, 2.0, 2.0),
+            (2, 0, 40.0, 40.0, 40.0, 3.0, 3.0, 3.0, None, 6.0, 6.0, 8.0, 8.0, 8.0),
+            (3, None, 20.0, 20.0, 20.0, 2.0, 2.0, 2.0, None, 7.0, 7.0, None, 1.0, 1.0)]
+    got = {r.card_id: r for r in trajectory.trajectory_scores(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {1, 2}
+    assert got[1].stage3_avg == 0.0 and got[2].stage3_avg == 30.0
+    assert got[1].stage1_avg == 0.0 and got[2].stage1_avg == 30.0
