@@ -148,19 +148,24 @@ def group_shift_gap(with_group: DataFrame, group: str = "gender", by: str = "mat
 
     Cohorts are ``all`` rows, ``match`` (``by`` = 1) and ``no_match`` (``by`` = 0).
     Shifts are row differences averaged, not differences of stage means.
+    Each row is stacked into one value per attribute and shift, and one
+    aggregate over those 12 groups takes the six cohort-by-group means; a
+    fixed grid of the cells keeps every row present on empty input.
     """
-    cohorts = (("all", F.lit(True)), ("match", F.col(by) == 1), ("no_match", F.col(by) == 0))
-    aggs, cells = [], []
-    for cname, cond in cohorts:
-        for b in bases:
-            for sname, later, earlier in SHIFTS:
-                d = F.col(score_name(b, later)) - F.col(score_name(b, earlier))
-                alias = f"g_{cname}_{b}_{sname}"
-                m0 = F.avg(F.when(cond & (F.col(group) == 0), d))
-                m1 = F.avg(F.when(cond & (F.col(group) == 1), d))
-                aggs.append((m0 - m1).alias(alias))
-                cells.append((cname, b, sname, alias))
-    return _long(with_group.agg(*aggs), cells, ["cohort", "attribute", "shift"], "gap")
+    cells = [(b, name, later, earlier) for b in bases for name, later, earlier in SHIFTS]
+    parts = ", ".join(f"'{b}', '{name}', `{score_name(b, later)}` - `{score_name(b, earlier)}`"
+                      for b, name, later, earlier in cells)
+    long = with_group.selectExpr(f"`{group}` AS _g", f"`{by}` AS _by",
+                                 f"stack({len(cells)}, {parts}) AS (attribute, shift, d)")
+    cohorts = (("all", F.lit(True)), ("match", F.col("_by") == 1), ("no_match", F.col("_by") == 0))
+    means = long.groupBy("attribute", "shift").agg(
+        *[(F.avg(F.when(cond & (F.col("_g") == 0), F.col("d")))
+           - F.avg(F.when(cond & (F.col("_g") == 1), F.col("d")))).alias(name) for name, cond in cohorts])
+    grid = with_group.sparkSession.createDataFrame([(b, name) for b, name, _, _ in cells], "attribute string, shift string")
+    means = F.broadcast(grid).join(means, ["attribute", "shift"], "left")
+    names = ", ".join(f"'{name}', `{name}`" for name, _ in cohorts)
+    return means.selectExpr(f"stack({len(cohorts)}, {names}) AS (cohort, gap)", "attribute", "shift").select(
+        "cohort", "attribute", "shift", "gap")
 
 
 def stage_correlation(scores: DataFrame, bases: Sequence[str] = BASES,
@@ -168,21 +173,19 @@ def stage_correlation(scores: DataFrame, bases: Sequence[str] = BASES,
     """Pearson correlation between attributes within each stage, on rows where both are set.
 
     ``n`` counts those rows; ``r`` is null with fewer than two rows or a
-    constant side.  Built from the ``regr_*`` aggregates, which skip rows with
-    a null on either side and do not fail on zero variance.
+    constant side.  Each row is stacked into one ``(y, x)`` per stage and
+    attribute pair, and the ``regr_*`` aggregates (which skip rows with a null
+    on either side and do not fail on zero variance) run once per pair; a
+    fixed grid of the 45 cells keeps every row present on empty input.
     """
-    aggs, cells = [], []
-    for s in stages:
-        for i, a in enumerate(bases):
-            for b in bases[i + 1:]:
-                y, x = F.col(score_name(a, s)), F.col(score_name(b, s))
-                key = f"{s}_{a}_{b}"
-                aggs.append(F.regr_count(y, x).alias(f"n_{key}"))
-                aggs.append(F.try_divide(F.regr_sxy(y, x),
-                                         F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias(f"r_{key}"))
-                cells.append((s, a, b, key))
-    wide = scores.agg(*aggs)
-    parts = ", ".join(f"'{s}', '{a}', '{b}', n_{s}_{a}_{b}, r_{s}_{a}_{b}" for s, a, b, _ in cells)
-    long = wide.selectExpr(f"stack({len(cells)}, {parts}) AS (stage, attr_a, attr_b, n, r)")
-    return long.select("stage", "attr_a", "attr_b", F.col("n").cast("bigint"),
-                       F.when(F.col("n") >= 2, F.col("r")).alias("r"))
+    cells = [(s, a, b) for s in stages for i, a in enumerate(bases) for b in bases[i + 1:]]
+    parts = ", ".join(f"'{s}', '{a}', '{b}', `{score_name(a, s)}`, `{score_name(b, s)}`" for s, a, b in cells)
+    long = scores.selectExpr(f"stack({len(cells)}, {parts}) AS (stage, attr_a, attr_b, y, x)")
+    y, x = F.col("y"), F.col("x")
+    pairs = long.groupBy("stage", "attr_a", "attr_b").agg(
+        F.regr_count(y, x).alias("n"),
+        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("r"))
+    grid = scores.sparkSession.createDataFrame(cells, "stage string, attr_a string, attr_b string")
+    pairs = F.broadcast(grid).join(pairs, ["stage", "attr_a", "attr_b"], "left")
+    return pairs.select("stage", "attr_a", "attr_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                        F.when(F.col("n") >= 2, F.col("r")).alias("r"))

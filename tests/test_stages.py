@@ -78,3 +78,12 @@ def test_ranks_survive_repartition(spark, sf001):
     b = dyads.rank_dyads(scored.repartition(3)).orderBy("rank").collect()
     assert a == b
     assert [r["rank"] for r in a] == list(range(1, len(a) + 1))
+
+
+def test_profiles_keep_all_cells_on_empty_input(spark, sf0001):
+    empty = jobs.attach_gender(spark, sf0001).limit(0)
+    assert stages.group_shift_gap(empty).count() == 36
+    assert stages.stage_correlation(empty.drop("gender")).count() == 45
+    assert stages.stage_means_by_outcome(empty).count() == 36
+    rates = {(r.attribute, r.stage): r.missing_rate for r in stages.missing_rate_matrix(empty).collect()}
+    assert len(rates) == 24 and rates[("attr", "Stage3")] == 1.0 and rates[("attr", "Final")] is None
