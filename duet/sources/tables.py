@@ -48,4 +48,9 @@ def write_partitioned(df: DataFrame, path: str, by: str = "wave", mode: str = "e
     into few tasks while splitting a value that holds a large share of the
     rows, so neither many small files nor one oversized task result.
     """
-    df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(path)
+    rebalanced(df, by).write.mode(mode).partitionBy(by).parquet(path)
+
+
+def rebalanced(df: DataFrame, *by: str) -> DataFrame:
+    """``df`` hash-distributed by ``by``; adaptive execution sizes the partitions and splits skewed values."""
+    return df.hint("rebalance", *by)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from duet.sources.tables import rebalanced
+
 BATCH_COLUMN = "_batch_id"
 
 
@@ -25,7 +27,7 @@ def append_batch(resolved: DataFrame, log_dir: str, batch_id: int, partition_by:
     """Append one resolved micro-batch to ``log_dir``, tagged with its batch id."""
     tagged = resolved.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
     if partition_by:
-        tagged = tagged.hint("rebalance", *partition_by)
+        tagged = rebalanced(tagged, *partition_by)
     writer = tagged.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
