@@ -1,7 +1,6 @@
 """Stage scores, profiles and dyads against reference SQL and hand-worked cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from duet.operators import dyads, stages
 from duet.operators import stages_sql as sql
