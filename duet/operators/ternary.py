@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duet.functions.expressions import clip, row_mean
 from duet.functions.stats import minmax_scale
 from duet.schemas import RATINGS
+from duet.session import materialize
 
 # Height of the unit equilateral triangle.
 TRIANGLE_HEIGHT = math.sqrt(3.0) / 2.0
@@ -46,10 +47,12 @@ def triangle_points(cards: DataFrame, pre: str = "attr1_1", ratings=RATINGS, dec
     The interaction score is the mean of the available ratings.  Incomplete
     cards are dropped *before* the two scores are min-max scaled over the kept
     cards (a constant score scales to null).  The decision enters unscaled.
+    The four kept columns are checkpointed once, so the range statistics and
+    the points read them instead of curating the cards twice.
     """
     base = cards.select("card_id", F.col(pre).cast("double").alias("pre_attraction"),
                         row_mean(ratings).alias("interaction_score"), F.col(decision).alias("decision"))
-    kept = base.dropna(subset=["pre_attraction", "interaction_score", "decision"])
+    kept = materialize(base.dropna(subset=["pre_attraction", "interaction_score", "decision"]))
     scaled = minmax_scale(kept, ["pre_attraction", "interaction_score"], on_constant=None, suffix="__n")
     scaled = scaled.withColumnsRenamed({"pre_attraction__n": "pre_norm", "interaction_score__n": "int_norm"})
     a, b, c = barycentric(F.col("pre_norm"), F.col("int_norm"), F.col("decision").cast("double"))

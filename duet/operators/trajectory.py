@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duet.functions.expressions import uniform
 from duet.functions.stats import stats_row
+from duet.session import materialize
 
 # The three columns of each stage: preference weights, perceived weights, self-ratings.
 TRAJECTORY_STAGES = (("attr1_1", "intel1_1", "fun1_1"),
@@ -34,10 +35,14 @@ def trajectory_scores(cards: DataFrame, stages: Sequence[Sequence[str]] = TRAJEC
     Only when no card is complete does stage 3 switch to ``fallback``.  One
     aggregate over the cards counts the complete cards of both layouts and
     takes every column's min and max among them, so the choice and the
-    scaling cost a single pass; each column is then log-scaled separately over
-    the kept cards and the three of each stage averaged.
+    scaling cost a single pass over a checkpointed projection of the needed
+    columns; each column is then log-scaled separately over the kept cards
+    and the three of each stage averaged.
     """
     layouts = [[list(s) for s in stages], [list(s) for s in stages[:-1]] + [list(fallback)]]
+    needed = list(dict.fromkeys(c for layout in layouts for s in layout for c in s))
+    cards = materialize(cards.select("card_id", label, *needed).where(
+        _complete(layouts[0][0] + layouts[0][1])))
     aggs = {}
     for n, layout in enumerate(layouts):
         cols = [c for s in layout for c in s]
