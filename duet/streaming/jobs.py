@@ -80,7 +80,10 @@ def match_kpis_stream(spark: SparkSession, tables_dir: str, output_dir: str | No
 
     Each micro-batch updates the card log, then re-derives the status of only
     the pairs it touched (present as a meeting, matched) from the stored
-    cards of those pairs, and appends the statuses to a pair log.  The work
+    cards of those pairs, and appends the statuses to a pair log.  The card
+    log is partitioned by wave, so only the waves of the batch's pairs are
+    scanned (their ids are the only values taken to the driver), and only
+    the touched pairs' cards are shuffled.  The work
     per batch follows the touched pairs, not whole events, so a large event
     does not get recounted with every batch.  The current metrics count the
     latest status of every pair; a metrics row is appended per batch.
@@ -90,8 +93,9 @@ def match_kpis_stream(spark: SparkSession, tables_dir: str, output_dir: str | No
     def handle(batch: DataFrame, batch_id: int) -> None:
         resolved = _ingest_cards(batch, batch_id, out)
         touched = _pair_keys(resolved.where(F.col("pid").isNotNull())).select("wave", "lo", "hi").distinct()
-        stored = _pair_keys(read_log(spark, f"{out}/{CARDS_LOG}", schema_of("scorecards")))
-        affected = stored.join(touched, ["wave", "lo", "hi"], "left_semi").drop("lo", "hi")
+        waves = [r.wave for r in touched.select("wave").distinct().collect()]
+        stored = read_log(spark, f"{out}/{CARDS_LOG}", schema_of("scorecards")).where(F.col("wave").isin(waves))
+        affected = _pair_keys(stored).join(touched, ["wave", "lo", "hi"], "left_semi").drop("lo", "hi")
         pairs = funnel.pair_outcomes(curation.clean_encounters(curation.valid_cards(affected)))
         status = pairs.select("wave", "lo", "hi", F.lit(1).alias("present"),
                               F.col("matched").cast("int").alias("matched"))
