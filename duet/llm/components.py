@@ -1,0 +1,34 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duet.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the edges ``(a, b)``: the smallest node that links lead to.
+
+    Distributed union-find by alternating stars: each node hooks its larger
+    neighbours, then its smaller ones, to the smallest node it knows, until only
+    stars are left.  Rounds grow with the logarithm of the longest path; each is
+    checkpointed, and no step collects a node's neighbours.
+    """
+    edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct())
+    print_of = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+    before = print_of(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
+        least = both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("v", "m").alias("m"))
+        large = both.where("u > v").join(least, "v").select(F.col("u").alias("v"), F.col("m").alias("u")).distinct()
+        least = large.groupBy("v").agg(F.min("u").alias("m"))
+        small = large.join(least, "v").where("u != m").select(F.col("u").alias("v"), F.col("m").alias("u"))
+        edges = materialize(small.unionByName(least.withColumnRenamed("m", "u")).distinct())
+        after = print_of(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("u").alias("node")).distinct()
+    return edges.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(roots.withColumn("component", F.col("node")))
