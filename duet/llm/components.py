@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duet.session import materialize
+from duet.session import fresh_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new table in the shared folder and read back.
+
+    Later jobs scan the table instead of computing ``df`` again, also after the loss of an executor.
+    """
+    path = fresh_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Distributed union-find by alternating stars: each node hooks its larger
     neighbours, then its smaller ones, to the smallest node it knows, until only
     stars are left.  Rounds grow with the logarithm of the longest path; each is
-    checkpointed, and no step collects a node's neighbours.
+    written to the shared folder, and no step collects a node's neighbours.
     """
-    edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct())
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct())
     print_of = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
     before = print_of(edges)
     while before[0]:
@@ -25,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.where("u > v").join(least, "v").select(F.col("u").alias("v"), F.col("m").alias("u")).distinct()
         least = large.groupBy("v").agg(F.min("u").alias("m"))
         small = large.join(least, "v").where("u != m").select(F.col("u").alias("v"), F.col("m").alias("u"))
-        edges = materialize(small.unionByName(least.withColumnRenamed("m", "u")).distinct())
+        edges = stored(small.unionByName(least.withColumnRenamed("m", "u")).distinct())
         after = print_of(edges)
         if after == before:
             break

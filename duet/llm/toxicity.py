@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
+from duet.llm.components import stored
 from duet.llm.text_blocks import TextBlock, map_texts, take_spans
-from duet.session import materialize
 
 ORDER = 8                 # characters per gram of the class models, the predicted one included
 BACKOFF = (5, 3, 1)       # characters per gram of the shared distributions that they fall back on
@@ -162,8 +162,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
              .groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("_toxic"))
              .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
     for_scale = F.pmod(F.xxhash64("_id", F.lit("calibration")), F.lit(1000)) < 1000 * CALIBRATION_SHARE
-    known = materialize(known.withColumn("_scale", for_scale))
-    grams = materialize(_gram_counts(docs, known.where("not _scale").select("_id", "_toxic"), doc_id, text))
+    known = stored(known.withColumn("_scale", for_scale))
+    grams = stored(_gram_counts(docs, known.where("not _scale").select("_id", "_toxic"), doc_id, text))
     seen, contexts = (_table(ratios) for ratios in _log_ratios(grams))
     held = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
             .join(F.broadcast(known.where("_scale").select("_id", "_toxic")), "_id"))
