@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duet.llm.components import stored
+
 WEIGHTS = (1.0, 2.0, 3.0)  # given to the sources in turn, in code point order, null last
 MAX_COPIES = 3.0           # a source supplies at most this many times its own size
 
@@ -77,7 +79,7 @@ def mix_sources(docs: DataFrame, size: str, source: str = "source", tie: Sequenc
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from each stored document, with its source's size and target."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", word_count("text").alias("size"))
+    docs = stored(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", word_count("text").alias("size")))
     return mix_sources(docs, "size").select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
