@@ -87,7 +87,7 @@ def zscore_clip(df: DataFrame, cols: Iterable[str], lo: float = -3.0, hi: float
     """Z-score, then clamp to ``[lo, hi]``; null stays null."""
     cols = list(cols)
     st = _z_stats(df, cols)
-    return df.withColumns({c + suffix: clip(_z(c, st), lo, hi) for c in cols})
+    return df.withColumns({c + suffix: F.when(F.col(c).isNotNull(), clip(_z(c, st), lo, hi)) for c in cols})
 
 
 def minmax_scale(df: DataFrame, cols: Iterable[str], on_constant: float | None = 0.0,

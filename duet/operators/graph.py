@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -208,39 +207,14 @@ def top_received_yes(edges: DataFrame, k: int = 10) -> DataFrame:
     return best.select("rank", "uid", "received")
 
 
-def _heavy_hitter_summaries(key: str, counters: int):
-    """Per-task summary of ``key`` counts keeping at most ``counters`` entries.
-
-    After each Arrow batch the counts are reduced by the ``(counters + 1)``-th
-    largest count and non-positive entries dropped (a mergeable frequent-items
-    summary), so memory stays bounded and each count is under-estimated by at
-    most ``rows / (counters + 1)`` of the task's rows.
-    """
-    def summarise(batches):
-        acc = pd.Series(dtype="int64")
-        for batch in batches:
-            acc = acc.add(batch[key].value_counts(), fill_value=0)
-            if len(acc) > counters:
-                acc = acc.sort_values(ascending=False, kind="stable")
-                acc = acc.iloc[:counters] - acc.iloc[counters]
-                acc = acc[acc > 0]
-        if len(acc):
-            yield pd.DataFrame({"uid": acc.index.astype(str), "n": acc.to_numpy().astype("int64")})
-    return summarise
-
-
 def approx_top_received_yes(edges: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
     """Approximate heavy hitters among yes-decision targets.
 
-    Each task summarises its edges with at most ``ceil(1/eps)`` counters; the
-    summaries are summed per node, so at most ``tasks / eps`` rows shuffle
-    however many distinct nodes exist.  Each estimate is within ``eps`` times
-    the number of edges below the exact count, which guarantees that every node
-    clearly above the ``k``-th count is reported.
+    One mergeable frequent-items sketch per task, whose size depends on ``eps``
+    and not on the number of nodes.  Each estimate is within ``eps`` times the
+    number of edges of the exact count.
     """
-    counters = int(math.ceil(1.0 / eps))
-    summaries = edges.select("target").mapInPandas(
-        _heavy_hitter_summaries("target", counters), "uid string, n long")
-    merged = summaries.groupBy("uid").agg(F.sum("n").alias("received_est"))
-    best = top_k(merged, [F.col("received_est").desc(), F.col("uid").asc()], k)
-    return best.select("uid", "received_est")
+    tracked = min(1_000_000, max(8192, math.ceil(4 / eps)))
+    found = edges.agg(F.expr(f"approx_top_k(target, {int(k)}, {tracked})").alias("top")).select(F.inline("top"))
+    return (found.select(F.col("item").alias("uid"), F.col("count").alias("received_est"))
+            .orderBy(F.col("received_est").desc(), "uid").limit(k))

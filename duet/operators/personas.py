@@ -89,37 +89,46 @@ def _fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[flo
     return model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
 
 
+def settle(points: DataFrame, centroids: list[tuple[int, float, float]],
+           max_rounds: int = 1_000) -> list[tuple[int, float, float]]:
+    """Move each centroid to its members' mean until none moves; raises RuntimeError if that never happens."""
+    for _ in range(max_rounds):
+        moved = _member_means(points, centroids)
+        shift = max(abs(a[1] - b[1]) + abs(a[2] - b[2]) for a, b in zip(moved, centroids))
+        centroids = moved
+        if shift <= 1e-12:
+            return centroids
+    raise RuntimeError(f"centroids still move after {max_rounds} rounds")
+
+
 def fit_personas(axes: DataFrame, k: int = 5, seed: int = 42, restarts: int = 10,
-                 max_iter: int = 40, polish_rounds: int = 30) -> list[tuple[int, float, float]]:
+                 max_iter: int = 40, max_rounds: int = 1_000) -> list[tuple[int, float, float]]:
     """K-means centroids of the persona axes: best of ``restarts`` MLlib fits, numbered by position.
 
     Rows with a null axis are left out.  The restarts (seeds ``seed``,
     ``seed + 1``, ...) are submitted concurrently as independent Spark jobs
-    over one cached input.  The winning centroids are polished with Lloyd
+    over one cached input, laid out by ``iid`` so that the result does not
+    depend on how the rows arrive.  The winning centroids are polished with Lloyd
     steps (assign, then move each centroid to its members' mean) until they
-    settle, so each centroid is the mean of its members.  Clusters are numbered
+    settle, so each centroid is the mean of its members; if they have not after
+    ``max_rounds`` steps, the fit fails.  Clusters are numbered
     by centroid extraversion, then rationality.  Returns
     ``[(cluster, cx, cy), ...]``: ``k`` rows on the driver.
     """
-    points = axes.where(F.col("extraversion").isNotNull() & F.col("rationality").isNotNull()).select(
-        "iid", "extraversion", "rationality")
+    parts = int(axes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = (axes.where(F.col("extraversion").isNotNull() & F.col("rationality").isNotNull())
+              .select("iid", "extraversion", "rationality").repartition(parts, "iid").sortWithinPartitions("iid").persist())
     vectors = VectorAssembler(inputCols=["extraversion", "rationality"], outputCol="features").transform(
-        points).select("features").persist()
+        points).select("features")
     try:
         if vectors.isEmpty():
             return []
         with ThreadPoolExecutor(max_workers=restarts) as pool:
             fits = list(pool.map(lambda i: _fit_once(vectors, k, seed + i, max_iter), range(restarts)))
+        best = min(fits, key=lambda f: f[0])
+        centroids = settle(points, [(i, cx, cy) for i, (cx, cy) in enumerate(best[1])], max_rounds)
     finally:
-        vectors.unpersist()
-    best = min(fits, key=lambda f: f[0])
-    centroids = [(i, cx, cy) for i, (cx, cy) in enumerate(best[1])]
-    for _ in range(polish_rounds):
-        moved = _member_means(points, centroids)
-        shift = max(abs(a[1] - b[1]) + abs(a[2] - b[2]) for a, b in zip(moved, centroids))
-        centroids = moved
-        if shift <= 1e-12:
-            break
+        points.unpersist()
     ordered = sorted(centroids, key=lambda c: (c[1], c[2]))
     return [(i, cx, cy) for i, (_, cx, cy) in enumerate(ordered)]
 

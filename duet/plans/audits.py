@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duet.operators import audits, surveys
 from duet.plans import inputs
+from duet.session import fresh_dir
+from duet.sources.tables import read_stored
 
 
 def table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape of the stored scorecards and completeness of each column group."""
-    return audits.table_audit(inputs.cards(spark, tables_dir))
+    return audits.table_audit(read_stored(spark, tables_dir, "scorecards"))
 
 
 def match_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,9 +26,14 @@ def mirror_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_scorecards(spark: SparkSession, tables_dir: str, max_days: int = 14) -> DataFrame:
-    """Scorecards keyed more than ``max_days`` days after their event."""
-    return audits.late_scorecards(inputs.cards(spark, tables_dir), inputs.waves_current(spark, tables_dir),
-                                  max_days)
+    """Scorecards keyed more than ``max_days`` days after their event.
+
+    The current waves are written first: against a plain scan, adaptive
+    execution can split the join of an event that holds a large share of the cards.
+    """
+    path = fresh_dir(spark, "waves_current")
+    inputs.waves_current(spark, tables_dir).select("wave", "event_date").write.parquet(path)
+    return audits.late_scorecards(inputs.cards(spark, tables_dir), spark.read.parquet(path), max_days)
 
 
 def followup_contact_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

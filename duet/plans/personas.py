@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duet.operators import personas
@@ -51,29 +53,32 @@ def persona_clusters(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return write_persona_clusters(spark, inputs.valid(spark, tables_dir), out)
 
 
-def _assigned(spark: SparkSession, tables_dir: str):
+Centroids = DataFrame | Sequence[tuple[int, float, float]]
+
+
+def _assigned(spark: SparkSession, tables_dir: str, centroids: Centroids | None) -> DataFrame:
+    """Participants labelled with the given centroids, a stored table or a list; fitted if there are none."""
     axes = _axes(spark, tables_dir)
-    return personas.assign_personas(axes, personas.fit_personas(axes))
+    if isinstance(centroids, DataFrame):
+        centroids = [tuple(row) for row in centroids.select("cluster", "cx", "cy").distinct().collect()]
+    return personas.assign_personas(axes, personas.fit_personas(axes) if centroids is None else centroids)
 
 
-def assign_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every participant labelled with the nearest fitted persona centroid."""
-    return _assigned(spark, tables_dir)
+def assign_personas(spark: SparkSession, tables_dir: str, centroids: Centroids | None = None) -> DataFrame:
+    """Every participant labelled with the nearest persona centroid, normally those :func:`persona_clusters` wrote."""
+    return _assigned(spark, tables_dir, centroids)
 
 
-def cluster_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_shares(spark: SparkSession, tables_dir: str, centroids: Centroids | None = None) -> DataFrame:
     """Size and share of each persona among labelled participants."""
-    return personas.cluster_shares(_assigned(spark, tables_dir))
+    return personas.cluster_shares(_assigned(spark, tables_dir, centroids))
 
 
-def persona_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def persona_points(spark: SparkSession, tables_dir: str, centroids: Centroids | None = None) -> DataFrame:
     """Per participant, the persona scatter point with label, marker size and gender code."""
-    table = personas.persona_table(inputs.valid(spark, tables_dir))
-    axes = personas.persona_axes(table)
-    assigned = personas.assign_personas(axes, personas.fit_personas(axes))
-    return personas.persona_points(assigned, table)
+    return personas.persona_points(_assigned(spark, tables_dir, centroids), personas.persona_table(inputs.valid(spark, tables_dir)))
 
 
-def persona_pair_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def persona_pair_match_rates(spark: SparkSession, tables_dir: str, centroids: Centroids | None = None) -> DataFrame:
     """Yes and match rates between persona types."""
-    return personas.persona_pair_match_rates(inputs.clean(spark, tables_dir), _assigned(spark, tables_dir))
+    return personas.persona_pair_match_rates(inputs.clean(spark, tables_dir), _assigned(spark, tables_dir, centroids))

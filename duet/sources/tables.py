@@ -15,12 +15,21 @@ def table_path(tables_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Parquet scan of ``table`` with its declared schema.
+    """Parquet scan of ``table`` with its declared schema; raises ValueError if a declared column is not stored.
 
     Column pruning and filter pushdown reach the scan because callers only
     select and filter on the returned DataFrame.
     """
-    return spark.read.schema(schema_of(table)).parquet(table_path(tables_dir, table))
+    path, declared = table_path(tables_dir, table), schema_of(table)
+    missing = sorted(set(declared.names) - set(read_stored(spark, tables_dir, table).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(declared).parquet(path)
+
+
+def read_stored(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Parquet scan of ``table`` with whatever columns it has."""
+    return spark.read.parquet(table_path(tables_dir, table))
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, table: str,

@@ -81,3 +81,25 @@ def test_assignment_and_shares(spark):
            for r in personas.persona_points(personas.assign_personas(axes, cents), table).collect()}
     assert pts == {1: ("Social Extroverts", "F", 10.0), 2: ("Rational Thinkers", "M", 6.0),
                    3: (None, "F", 5.0), 4: ("Social Extroverts", "M", 4.0)}
+
+
+def test_centroids_settle_or_fail(spark):
+    """A long row of points makes two centroids creep along for many rounds."""
+    points = spark.createDataFrame([(i, float(i ** 2), 0.0) for i in range(400)], "iid long, extraversion double, rationality double").coalesce(1)
+    start = [(0, 0.0, 0.0), (1, 1.0, 0.0)]
+    settled = personas.settle(points, start)
+    assert personas._member_means(points, settled) == settled
+    with pytest.raises(RuntimeError):
+        personas.settle(points, start, max_rounds=2)
+
+
+def test_labels_do_not_depend_on_partitions(spark, sf0001):
+    axes = jobs.persona_axes(spark, sf0001)
+    one, six = (personas.fit_personas(axes.repartition(parts)) for parts in (1, 6))
+    assert all(a == pytest.approx(b) for a, b in zip(one, six, strict=True))
+
+
+def test_given_centroids_are_used(spark, sf0001):
+    given = spark.createDataFrame([(0, -1.0, 0.0), (1, 1.0, 0.0)], "cluster int, cx double, cy double")
+    rows = jobs.persona_pair_match_rates(spark, sf0001, given).collect()
+    assert {r.rater_cluster for r in rows} == {0, 1}

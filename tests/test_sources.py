@@ -1,8 +1,10 @@
 """CSV reading: encoding detection, typed parsing and missing-value tokens."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from duet.functions.expressions import coerce_numeric
+from duet.plans import audits, funnel
 from duet.sources.csv import detect_encodings, scan_csv_auto
 
 
@@ -25,3 +27,11 @@ def test_latin1_detected(spark, tmp_path):
                          "code int, name string").orderBy("source", F.col("code").asc_nulls_last()).collect()
     assert [(r.source, r.code, r.name) for r in rows] == [
         ("latin1", 1, "café"), ("utf8", 2, "café"), ("utf8", 3, None)]
+
+
+def test_missing_column_is_reported(spark, sf0001, tmp_path):
+    """A stored table without a declared column stops the jobs; the audit counts what is there."""
+    spark.read.parquet(f"{sf0001}/scorecards.parquet").drop("dec_o").write.parquet(f"{tmp_path}/scorecards.parquet")
+    with pytest.raises(ValueError, match="dec_o"):
+        funnel.match_kpis(spark, str(tmp_path))
+    assert {r.n_columns for r in audits.table_audit(spark, str(tmp_path)).collect()} == {89}
