@@ -18,10 +18,11 @@ from duet.llm.text_blocks import TextBlock, map_texts, take_spans
 ORDER = 8                 # characters per gram of the class models, the predicted one included
 BACKOFF = (5, 3, 1)       # characters per gram of the shared distributions that they fall back on
 DISCOUNT = 0.75           # taken from every count and given to the backoff distribution
-SLOTS = 1 << 22           # size of the two tables of log-ratios that scoring looks up; bounds what is broadcast
+SLOTS = 1 << 21           # size of the two tables of log-ratios that scoring looks up; bounds what is broadcast
 MAX_LABELLED = 200_000    # most labelled rows the class counts and the calibration learn from
 CALIBRATION_SHARE = 0.25  # share of them kept out of the counts to calibrate the score
 EVIDENCE = 4              # figures per text that the score is computed from
+TOXIC_WEIGHT = 2.0        # of toxic rows in the calibration; with it, 0.7 is where toxic is about as likely as not
 TOXIC_FROM = 0.7          # score from which a text is predicted toxic
 
 # Words are runs of letters: everything in ASCII that is not one separates them.
@@ -100,7 +101,7 @@ def _table(ratios: DataFrame) -> np.ndarray:
     """Mean log-ratio per slot as one array of fixed size; NaN marks slots without a gram."""
     slotted = map_texts(ratios, ["gram"], lambda texts: [pa.array(_slots(texts))], [StructField("slot", LongType())], ["ratio"])
     rows = slotted.groupBy("slot").agg(F.avg("ratio").alias("ratio")).toArrow()
-    table = np.full(SLOTS, np.nan, np.float32)
+    table = np.full(SLOTS, np.nan, np.float16)
     table[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
     return table
 
@@ -122,7 +123,7 @@ def _evidence(texts: pa.Array, grams: np.ndarray, contexts: np.ndarray) -> np.nd
     of = np.repeat(np.arange(len(one)), counts)
     at = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + bounds[of]
     slot = lambda stop: (padded.hashes(edges[at], edges[at + stop]) % np.uint64(SLOTS)).astype(np.int64)
-    ratio = grams[slot(ORDER)]
+    ratio = grams[slot(ORDER)].astype(np.float64)
     ratio = np.where(np.isnan(ratio), np.nan_to_num(contexts[slot(ORDER - 1)]), ratio)
     word_ratio, word_size = np.bincount(of, ratio, len(one))[same], counts[same]
     result[:, 0] = np.bincount(rows, word_ratio, len(block)) / np.maximum(np.bincount(rows, word_size, len(block)), 1)
@@ -138,10 +139,11 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         return np.array([-4.0, 0.0, 0.0, 2.0, 0.0])
     mean, scale = features.mean(0), features.std(0) + 1e-9
     x = np.column_stack([np.ones(len(features)), (features - mean) / scale])
+    weight = np.where(toxic == 1, TOXIC_WEIGHT, 1.0)
     w, penalty = np.zeros(EVIDENCE + 1), np.diag([1e-6] + [1.0] * EVIDENCE)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (p - toxic) + penalty @ w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (weight * (p - toxic)) + penalty @ w)
         w -= step
         if np.abs(step).max() < 1e-8:
             break

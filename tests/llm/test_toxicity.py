@@ -9,7 +9,6 @@ def test_held_out_accuracy(spark, data_dir):
     rows = scored.join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").select("predicted", "toxic").collect()
     hits = sum(r.predicted and r.toxic for r in rows)
     recall, precision = hits / sum(r.toxic for r in rows), hits / max(1, sum(r.predicted for r in rows))
-    print(recall, precision)
     assert recall > 0.8 and precision > 0.95
 
 
