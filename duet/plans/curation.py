@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duet.operators import curation
 from duet.plans import inputs
-from duet.schemas import schema_of
 from duet.session import fresh_dir
-from duet.sources.tables import read_table, write_partitioned
+from duet.sources.tables import read_table
+from duet.sources.versions import publish, read_current
 
 CURATED_COLUMNS = ("card_id", "keyed_at", "wave", "iid", "pid", "dec", "dec_o", "match", "attr",
                    "in_quarantine")
@@ -19,21 +19,24 @@ def curated_view(curated: DataFrame) -> DataFrame:
     return curated.select(*CURATED_COLUMNS[:-1], curation.quarantine_flag().alias("in_quarantine"))
 
 
+def publish_quarantine(curated: DataFrame, out: str) -> None:
+    """Publish the curated cards with out-of-range values as ``quarantine`` below ``out``."""
+    publish(curated.where(curation.quarantine_flag()), f"{out}/quarantine")
+
+
 def curate_scorecards(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Curate raw scorecards into the encounter table.
 
     Reads with the declared schema, drops re-sent copies, keeps the latest
-    correction per ``wave, iid, pid``, and writes two tables below
+    correction per ``wave, iid, pid``, and publishes two tables below
     ``output_dir``: ``curated`` (all card columns, partitioned by wave) and
     ``quarantine`` (valid cards with out-of-range values, also kept in
     ``curated``).  Returns the curated cards read back from disk, so the
     curation runs once.  Running it twice, or on doubled input, gives the same rows.
     """
     out = output_dir or fresh_dir(spark, "curate_scorecards")
-    valid = inputs.valid(spark, tables_dir)
-    write_partitioned(valid, f"{out}/curated")
-    curated = spark.read.schema(schema_of("scorecards")).parquet(f"{out}/curated")
-    write_partitioned(curated.where(curation.quarantine_flag()), f"{out}/quarantine")
+    curated = publish(inputs.valid(spark, tables_dir), f"{out}/curated", partition_by="wave")
+    publish_quarantine(curated, out)
     return curated_view(curated)
 
 
@@ -42,19 +45,15 @@ def clean_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.clean(spark, tables_dir)
 
 
-def merge_waves(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                current: DataFrame | None = None) -> DataFrame:
+def merge_waves(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the wave dimension: merge event-record versions into one current row per wave.
 
-    ``current`` is an existing wave table to upsert into (default: none).  The
-    merged table is written below ``output_dir`` and returned read back.
+    The versions are merged into the ``waves`` table found below ``output_dir``,
+    which keeps waves that are no longer sent; returns the merged table read back.
     """
     versions = read_table(spark, tables_dir, "waves")
-    if current is not None:
-        versions = versions.unionByName(current.select(*versions.columns))
-    out = output_dir or fresh_dir(spark, "merge_waves")
-    curation.merge_waves(versions).write.parquet(f"{out}/waves")
-    return spark.read.parquet(f"{out}/waves")
+    table = f"{output_dir or fresh_dir(spark, 'merge_waves')}/waves"
+    return publish(curation.merge_waves(versions.unionByName(read_current(spark, table, versions.schema))), table)
 
 
 def latest_followups(spark: SparkSession, tables_dir: str) -> DataFrame:

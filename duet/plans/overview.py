@@ -11,7 +11,6 @@ from duet.plans.network import _documents
 from duet.plans.personas import write_persona_clusters
 from duet.schemas import schema_of
 from duet.session import fresh_dir
-from duet.sources.tables import write_partitioned
 
 
 def headline_metrics(clean: DataFrame) -> DataFrame:
@@ -42,13 +41,13 @@ def headline_metrics(clean: DataFrame) -> DataFrame:
 def overview_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The overview job end to end.
 
-    Curates the cards once into ``curated`` (partitioned by wave) and builds
+    Curates the cards once into ``curated`` and builds
     everything else from that table: ``decision_flow``, ``personas``
     (persons with clusters, and centroids) and ``node_documents`` as JSON
     Lines.  Returns the headline metrics row.
     """
     out = output_dir or fresh_dir(spark, "overview_report")
-    write_partitioned(inputs.valid(spark, tables_dir), f"{out}/curated")
+    inputs.valid(spark, tables_dir).write.parquet(f"{out}/curated")
     valid = spark.read.schema(schema_of("scorecards")).parquet(f"{out}/curated")
     clean = curation.clean_encounters(valid)
     funnel.decision_flow(clean).write.parquet(f"{out}/decision_flow")

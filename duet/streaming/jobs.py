@@ -1,57 +1,39 @@
 """Streaming jobs over arriving scorecards and follow-up surveys.
 
-Each job reads its table as a file stream with the declared schema, handles
-every micro-batch with batch operators from :mod:`duet.operators`, and keeps
-its results in merge-on-read logs (:mod:`duet.streaming.upsert`) below
-``output_dir``.  Calling a job again with the same ``output_dir`` and
-``checkpoint_dir`` resumes where the previous run stopped.
+Each job takes in what has arrived since its last run, publishes its tables
+(:mod:`duet.sources.versions`) below ``output_dir`` and stops.  Calling it again
+with the same ``output_dir`` and ``checkpoint_dir`` resumes where it stopped.
+There is no watermark: a card or correction counts however late it comes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duet.operators import curation, funnel
-from duet.plans.curation import curated_view
+from duet.plans import inputs
+from duet.plans.curation import curated_view, publish_quarantine
 from duet.schemas import schema_of
 from duet.session import fresh_dir
 from duet.sources.tables import read_table_stream
-from duet.streaming.upsert import BATCH_COLUMN, append_batch, read_log, run_to_end
+from duet.sources.versions import publish
+from duet.streaming.upsert import Resolve, fold_log, log_stream
 
-CARDS_LOG = "cards"
-QUARANTINE_LOG = "quarantine"
-PAIR_LOG = "pairs"
-METRICS_LOG = "metrics"
-FOLLOWUPS_LOG = "followups"
+# Card columns that clean encounters, and so the match figures, are made from.
+ENCOUNTER_COLUMNS = ("card_id", "keyed_at", "iid", "pid", "wave", "gender", "dec", "dec_o", "age",
+                     "attr3_1", "sinc3_1", "intel3_1", "fun3_1", "amb3_1")
 
 
-def _dirs(spark: SparkSession, name: str, output_dir: str | None, checkpoint_dir: str | None):
-    out = output_dir or fresh_dir(spark, name)
-    return out, checkpoint_dir or f"{out}/_checkpoint"
-
-
-def curated_cards(spark: SparkSession, out: str) -> DataFrame:
-    """The current curated table: the latest valid card per key over the card log."""
-    return curation.valid_cards(read_log(spark, f"{out}/{CARDS_LOG}", schema_of("scorecards")))
-
-
-def quarantined_cards(spark: SparkSession, out: str) -> DataFrame:
-    """Currently valid cards that were quarantined when they arrived."""
-    flagged = read_log(spark, f"{out}/{QUARANTINE_LOG}", schema_of("scorecards")).select("card_id").distinct()
-    return curated_cards(spark, out).join(flagged, "card_id", "left_semi")
-
-
-def _ingest_cards(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """Resolve a micro-batch of raw cards and append it to the card and quarantine logs.
-
-    The resolved batch is cached for the batch's own writes; the caller unpersists it.
-    """
-    resolved = curation.valid_cards(batch).persist()
-    append_batch(resolved, f"{out}/{CARDS_LOG}", batch_id, ["wave"])
-    append_batch(resolved.where(curation.quarantine_flag()), f"{out}/{QUARANTINE_LOG}", batch_id, ["wave"])
-    return resolved
+def _keep_current(spark: SparkSession, tables_dir: str, table: str, resolve: Resolve, out: str, name: str,
+                  checkpoint_dir: str | None, max_files_per_trigger: int | None,
+                  columns: tuple[str, ...] | None = None, partition_by: str | None = None) -> DataFrame:
+    """Take in new rows of ``table`` and return the resolved table kept as ``name`` below ``out``."""
+    declared = schema_of(table)
+    schema = StructType([declared[c] for c in columns or declared.names])
+    stream = read_table_stream(spark, tables_dir, table, max_files_per_trigger).select(*schema.names)
+    log_stream(stream, f"{out}/{name}_log", resolve, checkpoint_dir or f"{out}/_checkpoint")
+    return fold_log(spark, f"{out}/{name}_log", f"{out}/{name}", schema, resolve, partition_by)
 
 
 def curate_scorecards_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -59,80 +41,46 @@ def curate_scorecards_stream(spark: SparkSession, tables_dir: str, output_dir: s
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the curated encounter table current while scorecards arrive.
 
-    Late cards are never dropped (no watermark: a correction may arrive months
-    later), re-sent copies fold into one row, and a correction replaces the
-    earlier card of its ``wave, iid, pid`` even if that card was written in an
-    earlier batch.  Returns the current curated cards with the quarantine flag.
+    Re-sent copies fold into one row, and a correction replaces the earlier card
+    of its ``wave, iid, pid`` even if that card was published before.  Writes
+    the ``curated`` and ``quarantine`` tables of the batch job and returns the
+    curated cards with the quarantine flag.
     """
-    out, ckpt = _dirs(spark, "curate_scorecards_stream", output_dir, checkpoint_dir)
-    stream = read_table_stream(spark, tables_dir, "scorecards", max_files_per_trigger)
-    run_to_end(stream, lambda batch, batch_id: _ingest_cards(batch, batch_id, out).unpersist(), ckpt)
-    return curated_view(curated_cards(spark, out))
+    out = output_dir or fresh_dir(spark, "curate_scorecards_stream")
+    curated = _keep_current(spark, tables_dir, "scorecards", curation.valid_cards, out, "curated", checkpoint_dir,
+                            max_files_per_trigger, partition_by="wave")
+    publish_quarantine(curated, out)
+    return curated_view(curated)
 
 
-def _pair_keys(df: DataFrame) -> DataFrame:
-    return df.withColumn("lo", F.least("iid", "pid")).withColumn("hi", F.greatest("iid", "pid"))
+def _encounters(spark: SparkSession, tables_dir: str, out: str, checkpoint_dir: str | None,
+                max_files_per_trigger: int | None) -> DataFrame:
+    return curation.clean_encounters(_keep_current(
+        spark, tables_dir, "scorecards", curation.valid_cards, out, "cards", checkpoint_dir, max_files_per_trigger,
+        ENCOUNTER_COLUMNS))
 
 
 def match_kpis_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Headline match counts kept current while scorecards arrive.
-
-    Each micro-batch updates the card log, then re-derives the status of only
-    the pairs it touched (present as a meeting, matched) from the stored
-    cards of those pairs, and appends the statuses to a pair log.  The card
-    log is partitioned by wave, so only the waves of the batch's pairs are
-    scanned (their ids are the only values taken to the driver), and only
-    the touched pairs' cards are shuffled.  The work
-    per batch follows the touched pairs, not whole events, so a large event
-    does not get recounted with every batch.  The current metrics count the
-    latest status of every pair; a metrics row is appended per batch.
-    """
-    out, ckpt = _dirs(spark, "match_kpis_stream", output_dir, checkpoint_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = _ingest_cards(batch, batch_id, out)
-        touched = _pair_keys(resolved.where(F.col("pid").isNotNull())).select("wave", "lo", "hi").distinct()
-        waves = [r.wave for r in touched.select("wave").distinct().collect()]
-        stored = read_log(spark, f"{out}/{CARDS_LOG}", schema_of("scorecards")).where(F.col("wave").isin(waves))
-        affected = _pair_keys(stored).join(touched, ["wave", "lo", "hi"], "left_semi").drop("lo", "hi")
-        pairs = funnel.pair_outcomes(curation.clean_encounters(curation.valid_cards(affected)))
-        status = pairs.select("wave", "lo", "hi", F.lit(1).alias("present"),
-                              F.col("matched").cast("int").alias("matched"))
-        gone = touched.join(status, ["wave", "lo", "hi"], "left_anti").select(
-            "wave", "lo", "hi", F.lit(0).alias("present"), F.lit(0).alias("matched"))
-        append_batch(status.unionByName(gone), f"{out}/{PAIR_LOG}", batch_id)
-        resolved.unpersist()
-        current_metrics(spark, out).write.mode("append").parquet(f"{out}/{METRICS_LOG}/batch={batch_id}")
-
-    stream = read_table_stream(spark, tables_dir, "scorecards", max_files_per_trigger)
-    run_to_end(stream, handle, ckpt)
-    return current_metrics(spark, out)
-
+    """Headline match counts kept current while scorecards arrive; writes the ``metrics`` row."""
+    out = output_dir or fresh_dir(spark, "match_kpis_stream")
+    clean = _encounters(spark, tables_dir, out, checkpoint_dir, max_files_per_trigger)
+    return publish(funnel.match_kpis(clean), f"{out}/metrics")
 
-PAIR_STATUS_DDL = "wave long, lo long, hi long, present int, matched int"
 
-
-def current_metrics(spark: SparkSession, out: str) -> DataFrame:
-    """Interactions, matches and match rate from the latest status of every pair."""
-    logged = read_log(spark, f"{out}/{PAIR_LOG}", StructType.fromDDL(PAIR_STATUS_DDL), keep_batch=True)
-    latest = curation.latest_per_key(logged, ["wave", "lo", "hi"], [F.col(BATCH_COLUMN).desc()])
-    sums = latest.agg(F.count_if(F.col("present") == 1).alias("interactions"),
-                      F.count_if((F.col("present") == 1) & (F.col("matched") == 1)).alias("matches"))
-    rate = F.when(F.col("interactions") > 0, F.lit(100.0) * F.col("matches") / F.col("interactions"))
-    return sums.select("interactions", "matches", rate.otherwise(F.lit(0.0)).alias("match_rate"))
+def stream_wave_funnel(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                       checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The per-event funnel kept current while scorecards arrive; writes ``funnel``, one row per event."""
+    out = output_dir or fresh_dir(spark, "stream_wave_funnel")
+    clean = _encounters(spark, tables_dir, out, checkpoint_dir, max_files_per_trigger)
+    return publish(funnel.wave_funnel(clean, inputs.waves_current(spark, tables_dir)), f"{out}/funnel")
 
 
 def latest_followups_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                             checkpoint_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each participant's latest follow-up answer current as responses arrive late and twice."""
-    out, ckpt = _dirs(spark, "latest_followups_stream", output_dir, checkpoint_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(curation.latest_followups(batch), f"{out}/{FOLLOWUPS_LOG}", batch_id)
-
-    stream = read_table_stream(spark, tables_dir, "followups", max_files_per_trigger)
-    run_to_end(stream, handle, ckpt)
-    latest = curation.latest_followups(read_log(spark, f"{out}/{FOLLOWUPS_LOG}", schema_of("followups")))
+    out = output_dir or fresh_dir(spark, "latest_followups_stream")
+    latest = _keep_current(spark, tables_dir, "followups", curation.latest_followups, out, "followups",
+                           checkpoint_dir, max_files_per_trigger)
     return latest.select("iid", *[c for c in latest.columns if c != "iid"])

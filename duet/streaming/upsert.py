@@ -1,64 +1,47 @@
-"""Merge-on-read upserts for streams into plain Parquet folders.
-
-Each micro-batch is resolved on its own (copies dropped, latest version per
-key) and *appended* to a log folder, tagged with its batch id.  Readers apply
-the same resolution to the whole log, which yields exactly the table an
-in-place upsert would hold: resolution is idempotent and can be applied in
-any grouping of batches.  Appending never rewrites earlier files, so a batch
-replayed after a failure only adds identical rows, which resolution folds
-away; together with the stream checkpoint nothing is lost or counted twice.
+"""Upserts from streams into versioned tables.
+
+Each micro-batch is resolved on its own (copies dropped, latest version per key)
+and logged in a folder of its batch.  When the available batches are in, those
+logged since the last version are folded into the table and published as the
+next one.  Resolution can be applied in any grouping and more than once, so a
+batch replayed after a failure changes nothing, and folded batches are never
+read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
-
-from duet.sources.tables import rebalanced
+from pyspark.sql.types import StructType
 
-BATCH_COLUMN = "_batch_id"
+from duet.sources.versions import current_number, matching, publish, read_current
 
+Resolve = Callable[[DataFrame], DataFrame]
 
-def append_batch(resolved: DataFrame, log_dir: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Append one resolved micro-batch to ``log_dir``, tagged with its batch id."""
-    tagged = resolved.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-    if partition_by:
-        tagged = rebalanced(tagged, *partition_by)
-    writer = tagged.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(log_dir)
 
+def log_stream(stream: DataFrame, log_dir: str, resolve: Resolve, checkpoint_dir: str) -> None:
+    """Log everything that has arrived, one folder per micro-batch, then stop; resumes from ``checkpoint_dir``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        resolve(batch).write.mode("append").parquet(f"{log_dir}/batch-{batch_id}")
 
-def log_schema(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: StructType, keep_batch: bool = False) -> DataFrame:
-    """All rows appended so far; empty if nothing arrived yet.
+def fold_log(spark: SparkSession, log_dir: str, table_dir: str, schema: StructType, resolve: Resolve,
+             partition_by: str | None = None) -> DataFrame:
+    """Merge the batches logged since the current version into the table; returns the table.
 
-    ``keep_batch`` keeps the batch tag for readers that resolve by arrival.
+    A version's number is the count of batches that it holds.
     """
-    full = log_schema(schema)
-    try:
-        logged = spark.read.schema(full).parquet(log_dir)
-    except Exception as err:  # an empty stream never creates the folder
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        logged = spark.createDataFrame([], full)
-    return logged if keep_batch else logged.drop(BATCH_COLUMN)
-
-
-def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str,
-               name: str | None = None) -> StreamingQuery:
-    """Process everything available now in micro-batches, then stop; resumable from ``checkpoint_dir``."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    batches = {int(path.rsplit("-", 1)[1]): path for path in matching(spark, f"{log_dir}/batch-*")}
+    held, logged = current_number(spark, table_dir), max(batches, default=-1) + 1
+    if logged > held:
+        new = [path for batch, path in batches.items() if batch >= held]
+        table = read_current(spark, table_dir, schema)
+        if new:
+            table = table.unionByName(spark.read.schema(schema).parquet(*new))
+        publish(resolve(table), table_dir, logged, partition_by)
+    return read_current(spark, table_dir, schema)

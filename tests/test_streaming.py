@@ -3,10 +3,14 @@
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from duet.operators import curation_sql, funnel_sql
+from duet.plans import curation
+from duet.schemas import schema_of
+from duet.sources.versions import read_current
 from duet.streaming import jobs
 from oracle import assert_same, duck
 
@@ -73,3 +77,30 @@ def test_kpi_stream_restart(spark, sf0001, tmp_path):
             shutil.copy(tmp_path / "all" / f"part-{i:03d}.parquet", src / f"part-{i:03d}.parquet")
         got = jobs.match_kpis_stream(spark, str(tmp_path / "in"), out, max_files_per_trigger=1)
     assert_same(got, duck(sf0001, funnel_sql.MATCH_KPIS_SQL))
+
+
+def test_wave_funnel_stream_equals_batch(spark, sf0001, arrivals, tmp_path):
+    shutil.copy(f"{sf0001}/waves.parquet", arrivals / "waves.parquet")
+    got = jobs.stream_wave_funnel(spark, str(arrivals), str(tmp_path / "out"), max_files_per_trigger=2)
+    assert_same(got, duck(sf0001, funnel_sql.WAVE_FUNNEL_SQL))
+
+
+def test_stored_tables_equal_batch_after_replay(spark, sf0001, arrivals, tmp_path):
+    """The tables on disk are those of the batch job, also when the last micro-batch is handled again."""
+    streamed, batch = str(tmp_path / "streamed"), str(tmp_path / "batch")
+    # A made-up card with an impossible rating, so that the quarantine holds something.
+    odd = pq.read_table(arrivals / "scorecards.parquet" / "part-000.parquet").slice(0, 1)
+    for name, value in (("card_id", -1), ("attr", 99.0), ("pid", None)):
+        at = odd.schema.get_field_index(name)
+        odd = odd.set_column(at, odd.schema.field(at), pa.array([value], odd.schema.field(at).type))
+    pq.write_table(odd, arrivals / "scorecards.parquet" / "part-950.parquet")
+    curation.curate_scorecards(spark, str(arrivals), batch)
+    for _ in range(2):
+        jobs.curate_scorecards_stream(spark, str(arrivals), streamed, max_files_per_trigger=1)
+        for table in ("curated", "quarantine"):
+            want = read_current(spark, f"{batch}/{table}", schema_of("scorecards"))
+            assert want.count() > 0
+            assert_same(read_current(spark, f"{streamed}/{table}", schema_of("scorecards")), want.toPandas())
+        commits = tmp_path / "streamed" / "_checkpoint" / "commits"
+        last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        last.unlink()  # as if the run had stopped before it noted the batch as done
