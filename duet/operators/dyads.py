@@ -117,3 +117,21 @@ def top_divergent(scored: DataFrame, k: int = 5) -> DataFrame:
     kept = scored.where(F.col("final_delta").isNotNull())
     best = top_k(kept, _divergent(), k)
     return best.select(F.col("rank").cast("bigint"), *RANKED[1:])
+
+
+def wave_dyad_agreement(valid: DataFrame) -> DataFrame:
+    """Per wave: reciprocal pairs, the share that decides alike, and the mean gap of their attraction ratings.
+
+    Takes valid cards, so each direction of a pair has one card at most.  A
+    figure is null when no pair has both values.
+    """
+    def side(end: str, c: str) -> Column:
+        return F.max(F.when(F.col("iid") == F.col(end), F.col(c)))
+
+    pairs = _keyed(valid).groupBy("wave", "_lo", "_hi").agg(
+        side("_lo", "card_id").alias("lo_card"), side("_hi", "card_id").alias("hi_card"),
+        (side("_lo", "dec") == side("_hi", "dec")).alias("agree"),
+        F.abs(side("_lo", "attr") - side("_hi", "attr")).alias("gap"))
+    return pairs.where(F.col("lo_card").isNotNull() & F.col("hi_card").isNotNull()).groupBy("wave").agg(
+        F.count(F.lit(1)).alias("pairs"), (F.lit(100.0) * F.avg(F.col("agree").cast("int"))).alias("agree_rate"),
+        F.avg("gap").alias("mean_final_gap"))

@@ -130,6 +130,19 @@ def node_documents(profiles: DataFrame, layout: DataFrame, matches: DataFrame,
         F.coalesce("received_yes", empty).alias("received_yes"))
 
 
+def node_panels(profiles: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Info panel of each node: title with gender and age, scaled traits in whole percent, and its counts.
+
+    An unknown trait shows as 50 percent and an unknown age as ``N/A``.
+    """
+    age = F.coalesce(F.col("age").cast("int"), F.lit(0))
+    title = F.concat("uid", F.lit(" ("), F.when(F.col("gender") == 1, "M").otherwise("F"), F.lit(", "),
+                     F.when(age == 0, "N/A").otherwise(age.cast("string")), F.lit(")"))
+    percent = [F.round(F.coalesce(F.col(dst), F.lit(0.5)) * 100).cast("int") for _, dst in NODE_TRAITS]
+    return profiles.join(degrees, "uid").select("uid", title.alias("title"), F.array(*percent).alias("dims_pct"),
+                                                "n_matches", "n_said_yes", "n_received_yes")
+
+
 def documents_as_json(docs: DataFrame) -> DataFrame:
     """``(uid, json)`` with every field present; nulls are written as JSON null."""
     fields = ["uid", "x", "y", "gender", "age", "dims", "matches", "said_yes", "received_yes"]

@@ -59,6 +59,14 @@ LEFT JOIN (SELECT uid, count(*) AS k FROM nb GROUP BY uid) m USING (uid)
 LEFT JOIN (SELECT uid, count(*) FILTER (WHERE "dec" = 1) AS s, count(*) FILTER (WHERE dec_o = 1) AS r
            FROM clean GROUP BY uid) d USING (uid)"""
 
+NODE_PANELS_SQL = "WITH d AS (" + NODE_DEGREES_SQL + "), p AS (" + NODE_PROFILES_SQL + """)
+SELECT p.uid, p.uid || ' (' || CASE WHEN gender = 1 THEN 'M' ELSE 'F' END || ', '
+         || CASE WHEN coalesce(trunc(age), 0) = 0 THEN 'N/A' ELSE CAST(CAST(trunc(age) AS INTEGER) AS VARCHAR) END
+         || ')' AS title,
+       [""" + ", ".join(f"CAST(floor(coalesce({t}, 0.5) * 100 + 0.5) AS INTEGER)" for t in _T) + """] AS dims_pct,
+       n_matches, n_said_yes, n_received_yes
+FROM p JOIN d USING (uid)"""
+
 EGO_EDGES_CTE = MATCH_EDGES_CTE + """,
 node_ids AS (SELECT DISTINCT uid FROM clean),
 m AS (SELECT DISTINCT uid AS ego, other FROM nb),

@@ -9,7 +9,7 @@ long form: one scan, partial aggregation, no shuffle of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -173,19 +173,38 @@ def stage_correlation(scores: DataFrame, bases: Sequence[str] = BASES,
     """Pearson correlation between attributes within each stage, on rows where both are set.
 
     ``n`` counts those rows; ``r`` is null with fewer than two rows or a
-    constant side.  Each row is stacked into one ``(y, x)`` per stage and
-    attribute pair, and the ``regr_*`` aggregates (which skip rows with a null
-    on either side and do not fail on zero variance) run once per pair; a
-    fixed grid of the 45 cells keeps every row present on empty input.
+    constant side.  Each card is stacked into one row per stage, and the
+    ``regr_*`` aggregates, which skip rows with a null on either side, take all
+    attribute pairs side by side; a fixed list of stages keeps every row
+    present on empty input.
     """
-    cells = [(s, a, b) for s in stages for i, a in enumerate(bases) for b in bases[i + 1:]]
-    parts = ", ".join(f"'{s}', '{a}', '{b}', `{score_name(a, s)}`, `{score_name(b, s)}`" for s, a, b in cells)
-    long = scores.selectExpr(f"stack({len(cells)}, {parts}) AS (stage, attr_a, attr_b, y, x)")
-    y, x = F.col("y"), F.col("x")
-    pairs = long.groupBy("stage", "attr_a", "attr_b").agg(
-        F.regr_count(y, x).alias("n"),
-        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("r"))
-    grid = scores.sparkSession.createDataFrame(cells, "stage string, attr_a string, attr_b string")
-    pairs = F.broadcast(grid).join(pairs, ["stage", "attr_a", "attr_b"], "left")
-    return pairs.select("stage", "attr_a", "attr_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                        F.when(F.col("n") >= 2, F.col("r")).alias("r"))
+    pairs = [(a, b) for i, a in enumerate(bases) for b in bases[i + 1:]]
+    rows = ", ".join(f"'{s}', " + ", ".join(f"`{score_name(b, s)}`" for b in bases) for s in stages)
+    names = ", ".join(f"`{b}`" for b in bases)
+    aggs = []
+    for a, b in pairs:
+        spread = F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
+        aggs += [F.regr_count(a, b).alias(f"n_{a}_{b}"), F.try_divide(F.regr_sxy(a, b), spread).alias(f"r_{a}_{b}")]
+    per_stage = scores.selectExpr(f"stack({len(stages)}, {rows}) AS (stage, {names})").groupBy("stage").agg(*aggs)
+    grid = scores.sparkSession.createDataFrame([(s,) for s in stages], "stage string")
+    cells = ", ".join(f"'{a}', '{b}', `n_{a}_{b}`, `r_{a}_{b}`" for a, b in pairs)
+    long = F.broadcast(grid).join(per_stage, "stage", "left").selectExpr(
+        "stage", f"stack({len(pairs)}, {cells}) AS (attr_a, attr_b, n, r)")
+    return long.select("stage", "attr_a", "attr_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                       F.when(F.col("n") >= 2, F.col("r")).alias("r"))
+
+
+def stage_means_by_persona(scores: DataFrame, assigned: DataFrame, personas: Mapping[int, str],
+                           bases: Sequence[str] = BASES) -> DataFrame:
+    """Number and mean of the scores that each rater persona gives per attribute and stage.
+
+    Raters without a cluster are left out; every persona, attribute and stage is present.
+    """
+    cells = [(b, s) for b in bases for s in STAGES]
+    rated = scores.join(assigned.where(F.col("cluster").isNotNull()).select("iid", "cluster"), "iid")
+    wide = rated.groupBy("cluster").agg(*[f(score_name(b, s)).alias(f"{name}_{b}_{s}") for b, s in cells
+                                          for name, f in (("n", F.count), ("m", F.avg))])
+    grid = scores.sparkSession.createDataFrame(list(personas.items()), "cluster int, name string")
+    parts = ", ".join(f"'{b}', '{s}', coalesce(`n_{b}_{s}`, 0L), `m_{b}_{s}`" for b, s in cells)
+    return F.broadcast(grid).join(wide, "cluster", "left").selectExpr(
+        "cluster", "name", f"stack({len(cells)}, {parts}) AS (attribute, stage, n, mean)")

@@ -117,3 +117,10 @@ STAGE_MEANS_BY_GENDER_SQL = "WITH " + ATTACH_GENDER_CTE + "\n" + "\nUNION ALL ".
     f"SELECT {g} AS gender, '{b}' AS attribute, '{s}' AS stage, "
     f"avg(CASE WHEN gender = {g} THEN {b}_{s} END) AS mean FROM gendered"
     for g in (0, 1) for b in BASES for s in STAGES)
+
+WAVE_DYAD_AGREEMENT_SQL = "WITH " + VALID_CARDS_CTE + """
+SELECT x.wave, count(*) AS pairs,
+       100.0 * count(*) FILTER (WHERE x."dec" = y."dec") / nullif(count(x."dec" + y."dec"), 0) AS agree_rate,
+       avg(abs(x.attr - y.attr)) AS mean_final_gap
+FROM valid x JOIN valid y ON x.wave = y.wave AND x.iid = y.pid AND x.pid = y.iid AND x.iid <= x.pid
+GROUP BY x.wave"""

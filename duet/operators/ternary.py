@@ -72,19 +72,19 @@ def triangle_summary(points: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("decision") == 0, F.col("interaction_effect"))).alias("effect_no"))
 
 
-def triangle_annotations(points: DataFrame) -> DataFrame:
-    """Marker size and hover text of each triangle point.
+def triangle_labels(points: DataFrame) -> DataFrame:
+    """Marker size and hover text of each triangle point with a yes or no decision.
 
-    Size is ``20 * effect + 8``.  The text gives the three scores to one
-    decimal and the effect to three, rounded like Python's ``%.1f`` (half to
-    even on the stored binary value), which ``format_number`` with a pattern
-    reproduces and ``%`` formatting in Spark does not.
+    Size is ``20 * effect + 8``, null without an effect, which the text gives as
+    ``nan``.  Scores have one decimal and the effect three; exact ties of the
+    stored value go to the even digit, as ``format_number`` with a pattern does.
     """
     def num(c, places):
         return F.expr(f"format_number(`{c}`, '0.{'0' * places}')")
 
-    text = F.concat(F.lit("Pre-attraction: "), num("pre_attraction", 1), F.lit(", Interaction: "),
-                    num("interaction_score", 1), F.lit(", Decision: "), F.col("decision").cast("string"),
-                    F.lit(", Effect: "), num("interaction_effect", 3))
-    return points.select("card_id", (F.lit(20.0) * F.col("interaction_effect") + F.lit(8.0)).alias("size"),
-                         text.alias("text"))
+    text = F.concat_ws("<br>", F.concat(F.lit("Pre-attraction: "), num("pre_attraction", 1)),
+                       F.concat(F.lit("Interaction: "), num("interaction_score", 1)),
+                       F.when(F.col("decision") == 1, "Decision: Yes").otherwise("Decision: No"),
+                       F.concat(F.lit("Effect: "), F.coalesce(num("interaction_effect", 3), F.lit("nan"))))
+    return points.where(F.col("decision").isin(0, 1)).select(
+        "card_id", (F.lit(20.0) * F.col("interaction_effect") + F.lit(8.0)).alias("size"), text.alias("text"))

@@ -74,6 +74,13 @@ def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.node_degrees(graph.node_table(clean), graph.match_edges(clean), clean)
 
 
+def node_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node, the info panel of the network view: title, trait percentages, match and yes counts."""
+    clean = inputs.clean(spark, tables_dir)
+    profiles = graph.node_profiles(clean)
+    return graph.node_panels(profiles, graph.node_degrees(profiles, graph.match_edges(clean), clean))
+
+
 def ego_edges(spark: SparkSession, tables_dir: str, egos: Iterable[str] | None = None) -> DataFrame:
     """For chosen egos (default all nodes), their match, said-yes-only and received-yes-only neighbours."""
     clean = inputs.clean(spark, tables_dir)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duet.operators import personas
+from duet.operators import personas, stages
 from duet.plans import inputs
 from duet.session import fresh_dir
 
@@ -82,3 +82,9 @@ def persona_points(spark: SparkSession, tables_dir: str, centroids: Centroids |
 def persona_pair_match_rates(spark: SparkSession, tables_dir: str, centroids: Centroids | None = None) -> DataFrame:
     """Yes and match rates between persona types."""
     return personas.persona_pair_match_rates(inputs.clean(spark, tables_dir), _assigned(spark, tables_dir, centroids))
+
+
+def persona_stage_means(spark: SparkSession, tables_dir: str, centroids: Centroids | None = None) -> DataFrame:
+    """Stage trajectories by rater persona: number and mean of the scores given per attribute and stage."""
+    return stages.stage_means_by_persona(stages.stage_scores(inputs.valid(spark, tables_dir)),
+                                         _assigned(spark, tables_dir, centroids), personas.PERSONA_NAMES)

@@ -59,6 +59,11 @@ def stage_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.stage_correlation(_scores(spark, tables_dir))
 
 
+def wave_dyad_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event, how often the two people of a reciprocal pair decide alike, and their mean attraction gap."""
+    return dyads.wave_dyad_agreement(inputs.valid(spark, tables_dir))
+
+
 def reciprocal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of people who each have a card about the other, oriented as first seen."""
     return dyads.reciprocal_pairs(_scores(spark, tables_dir))

@@ -19,6 +19,11 @@ def triangle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ternary.triangle_summary(triangle_points(spark, tables_dir))
 
 
+def triangle_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marker size and hover text of every triangle point, ready for drawing."""
+    return ternary.triangle_labels(triangle_points(spark, tables_dir))
+
+
 def triangle_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The triangle job end to end.
 

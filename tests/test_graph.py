@@ -17,6 +17,7 @@ CASES = [
     (jobs.match_edges, sql.MATCH_EDGES_SQL),
     (jobs.match_adjacency, sql.MATCH_ADJACENCY_SQL),
     (jobs.decision_adjacency, sql.DECISION_ADJACENCY_SQL),
+    (jobs.node_panels, sql.NODE_PANELS_SQL),
     (jobs.node_profiles, sql.NODE_PROFILES_SQL),
     (jobs.node_ordinal, sql.NODE_ORDINAL_SQL),
     (jobs.node_degrees, sql.NODE_DEGREES_SQL),

@@ -9,6 +9,7 @@ from duet.operators import personas
 from duet.operators import personas_sql as sql
 from duet.plans import inputs
 from duet.plans import personas as jobs
+from duet.plans import stage_notebook
 from oracle import assert_same, duck
 
 
@@ -103,3 +104,16 @@ def test_given_centroids_are_used(spark, sf0001):
     given = spark.createDataFrame([(0, -1.0, 0.0), (1, 1.0, 0.0)], "cluster int, cx double, cy double")
     rows = jobs.persona_pair_match_rates(spark, sf0001, given).collect()
     assert {r.rater_cluster for r in rows} == {0, 1}
+
+
+def test_persona_stage_means_add_up(spark, sf0001):
+    """Over personas, counts and weighted means give those of all cards whose rater has a persona."""
+    centroids = [(0, -1.0, -1.0), (1, 1.0, 1.0), (2, -1.0, 1.0), (3, 1.0, -1.0), (4, 50.0, 50.0)]
+    rows = jobs.persona_stage_means(spark, sf0001, centroids).toPandas()
+    assert len(rows) == 90 and rows[rows.cluster == 4].n.sum() == 0 and rows[rows.cluster == 4]["mean"].isna().all()
+    labelled = jobs.assign_personas(spark, sf0001, centroids).where("cluster IS NOT NULL").select("iid")
+    scores = stage_notebook.stage_scores(spark, sf0001).join(labelled, "iid").toPandas()
+    for (attribute, stage), part in rows.groupby(["attribute", "stage"]):
+        given = scores[f"{attribute}_{stage}"].dropna().astype(float)
+        assert part.n.sum() == len(given)
+        assert (part.n * part["mean"]).sum() == pytest.approx(given.sum())

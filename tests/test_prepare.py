@@ -1,4 +1,4 @@
-"""Column preparation helpers, stage shifts and triangle annotations on hand-made rows."""
+"""Column preparation helpers, stage shifts and triangle labels on hand-made rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,10 +44,11 @@ def test_stage_shifts(spark):
     assert got == [(2.0, 3.0), (None, 1.0)]
 
 
-def test_triangle_annotations(spark):
-    pts = spark.createDataFrame([(1, 6.25, 7.0, 1, 0.0395)],
+def test_triangle_labels(spark):
+    pts = spark.createDataFrame([(1, 15.0, 6.25, 1, 0.1234), (2, 1250.0, 6.75, 0, None), (3, 1.0, 1.0, 7, 0.5)],
                                 "card_id long, pre_attraction double, interaction_score double, decision int, "
                                 "interaction_effect double")
-    r = ternary.triangle_annotations(pts).collect()[0]
-    assert r.size == pytest.approx(8.79)
-    assert r.text == "Pre-attraction: %.1f, Interaction: %.1f, Decision: 1, Effect: %.3f" % (6.25, 7.0, 0.0395)
+    got = {r.card_id: (r.size, r.text) for r in ternary.triangle_labels(pts).collect()}
+    assert got == {
+        1: (pytest.approx(10.468), "Pre-attraction: 15.0<br>Interaction: 6.2<br>Decision: Yes<br>Effect: 0.123"),
+        2: (None, "Pre-attraction: 1250.0<br>Interaction: 6.8<br>Decision: No<br>Effect: nan")}

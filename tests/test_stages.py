@@ -16,6 +16,7 @@ CASES = [
     (jobs.stage_means_by_gender, sql.STAGE_MEANS_BY_GENDER_SQL),
     (jobs.group_shift_gap, sql.GROUP_SHIFT_GAP_SQL),
     (jobs.stage_correlation, sql.STAGE_CORRELATION_SQL),
+    (jobs.wave_dyad_agreement, sql.WAVE_DYAD_AGREEMENT_SQL),
     (jobs.reciprocal_pairs, sql.RECIPROCAL_PAIRS_SQL),
     (jobs.dyad_rows, sql.DYAD_ROWS_SQL),
     (jobs.dyad_scores, sql.DYAD_SCORES_SQL),

@@ -103,4 +103,5 @@ def test_stored_tables_equal_batch_after_replay(spark, sf0001, arrivals, tmp_pat
             assert_same(read_current(spark, f"{streamed}/{table}", schema_of("scorecards")), want.toPandas())
         commits = tmp_path / "streamed" / "_checkpoint" / "commits"
         last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        (commits / f".{last.name}.crc").unlink()
         last.unlink()  # as if the run had stopped before it noted the batch as done
