@@ -79,9 +79,9 @@ def coerce_numeric(c: str | Column, to: str = "double") -> Column:
 
 
 def null_tokens(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """Null for text that is one of the missing-value tokens after trimming, else the text unchanged."""
+    """Null for text that is one of the missing-value tokens itself, else the text unchanged, outer spaces included."""
     c = col_of(c)
-    return F.when(F.trim(c).isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 
 def decode_labels(c: str | Column, mapping: Mapping[int, str], default: Column | None = None) -> Column:

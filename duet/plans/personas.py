@@ -31,20 +31,18 @@ def persona_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_persona_clusters(spark: SparkSession, valid: DataFrame, out: str) -> DataFrame:
-    """Fit personas on valid cards; write ``persons`` (with cluster and name) and ``centroids`` below ``out``.
+    """Fit personas on valid cards; write ``clusters``, ``persons`` and ``centroids`` below ``out``.
 
     Returns the clustered persons ``(iid, cluster, name, cx, cy)`` read back.
     """
     table = personas.persona_table(valid)
     axes = personas.persona_axes(table)
     centroids = personas.fit_personas(axes)
-    cents = personas.centroid_table(spark, centroids)
-    cents.write.parquet(f"{out}/centroids")
-    clusters = personas.persona_clusters(axes, centroids)
+    personas.centroid_table(spark, centroids).write.parquet(f"{out}/centroids")
+    personas.persona_clusters(axes, centroids).write.parquet(f"{out}/clusters")
+    clusters = spark.read.parquet(f"{out}/clusters")
     table.join(clusters.select("iid", "cluster", "name"), "iid", "left").write.parquet(f"{out}/persons")
-    stored = spark.read.parquet(f"{out}/persons").where("cluster IS NOT NULL")
-    cents = spark.read.parquet(f"{out}/centroids").select("cluster", "cx", "cy")
-    return stored.select("iid", "cluster", "name").join(cents, "cluster").select("iid", "cluster", "name", "cx", "cy")
+    return clusters
 
 
 def persona_clusters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

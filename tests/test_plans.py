@@ -44,3 +44,23 @@ def test_results_survive_repartition(spark, sf0001):
     for x, y in zip(sorted(a), sorted(b)):
         assert x.n == y.n and (x.r is None) == (y.r is None)
         assert x.r is None or abs(x.r - y.r) < 1e-9
+
+
+def test_late_cards_split_a_large_event(spark, sf001):
+    """Without broadcasts, adaptive execution splits the join partition of an event with a tenth of all cards."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.shuffle.partitions": "64",
+            # Merged into one task, the few cards of this test could not be split again.
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        late = audits.late_scorecards(spark, sf001)
+        late.collect()
+        assert "skew=true" in late._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duet.functions.expressions import coerce_numeric
 from duet.plans import audits, funnel
-from duet.sources.csv import detect_encodings, scan_csv_auto
+from duet.sources.csv import inspect_files, read_records, scan_csv_auto
 
 
 def test_numeric_parsing(spark):
@@ -21,7 +21,7 @@ def test_latin1_detected(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'"code","name"\n"1","caf\xe9"\n')
     (tmp_path / "b.csv").write_bytes('"code","name"\n"2","café"\n" 3 ","NA"\n'.encode("utf-8"))
     found = {r.path.rsplit("/", 1)[-1]: r.encoding
-             for r in detect_encodings(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]).collect()}
+             for r in inspect_files(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]).collect()}
     assert found == {"a.csv": "ISO-8859-1", "b.csv": "UTF-8"}
     rows = scan_csv_auto(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")],
                          "code int, name string").orderBy("source", F.col("code").asc_nulls_last()).collect()
@@ -35,3 +35,15 @@ def test_missing_column_is_reported(spark, sf0001, tmp_path):
     with pytest.raises(ValueError, match="dec_o"):
         funnel.match_kpis(spark, str(tmp_path))
     assert {r.n_columns for r in audits.table_audit(spark, str(tmp_path)).collect()} == {89}
+
+
+def test_columns_by_name_and_exact_text(spark, tmp_path):
+    # Made-up exports: swapped columns, text with a line break, spaces only, and a record that is cut short.
+    (tmp_path / "a.csv").write_text('"code","name"\n"1","two\nlines"\n"2","  "\n')
+    (tmp_path / "b.csv").write_text('"name","extra","code"\n" x ","-","3"\n"cut"\n')
+    paths = [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
+    rows = scan_csv_auto(spark, paths, "code int, name string").orderBy("code").collect()
+    assert [(r.code, r.name) for r in rows] == [(1, "two\nlines"), (2, "  "), (3, " x ")]
+    assert [r._broken.strip() for r in read_records(spark, paths, "code int, name string").collect() if r._broken] == ['"cut"']
+    with pytest.raises(ValueError, match="b.csv lacks the columns age"):
+        scan_csv_auto(spark, [str(tmp_path / "b.csv")], "code int, age int")
