@@ -44,6 +44,7 @@ def test_columns_by_name_and_exact_text(spark, tmp_path):
     paths = [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
     rows = scan_csv_auto(spark, paths, "code int, name string").orderBy("code").collect()
     assert [(r.code, r.name) for r in rows] == [(1, "two\nlines"), (2, "  "), (3, " x ")]
+    assert scan_csv_auto(spark, paths, "code int, name string").count() == 3
     assert [r._broken.strip() for r in read_records(spark, paths, "code int, name string").collect() if r._broken] == ['"cut"']
     with pytest.raises(ValueError, match="b.csv lacks the columns age"):
         scan_csv_auto(spark, [str(tmp_path / "b.csv")], "code int, age int")
