@@ -18,7 +18,6 @@ from duet.llm.text_blocks import TextBlock, map_texts, take_spans
 ORDER = 8                 # characters per gram of the class models, the predicted one included
 BACKOFF = (5, 3, 1)       # characters per gram of the shared distributions that they fall back on
 DISCOUNT = 0.75           # taken from every count and given to the backoff distribution
-SLOTS = 1 << 21           # size of the two tables of log-ratios that scoring looks up; bounds what is broadcast
 MAX_LABELLED = 200_000    # most labelled rows the class counts and the calibration learn from
 CALIBRATION_SHARE = 0.25  # share of them kept out of the counts to calibrate the score
 EVIDENCE = 4              # figures per text that the score is computed from
@@ -33,18 +32,35 @@ _LETTER[[x for x in range(128) if not chr(x).isalpha()]] = False
 _OPEN, _CLOSE = "\x02" * (ORDER - 1), "\x03"  # around every word, so that a gram knows where words begin and end
 
 
+@dataclass(frozen=True)
+class Ratios:
+    """One log-ratio per gram, in the order of the grams' 64-bit hashes."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Ratio of each hash, NaN where it has none."""
+        found = np.full(len(hashes), np.nan)
+        if len(self.keys):
+            order = np.argsort(hashes)  # neighbouring searches read the same memory
+            at = np.minimum(np.searchsorted(self.keys, hashes[order]), len(self.keys) - 1)
+            found[order] = np.where(self.keys[at] == hashes[order], self.values[at], np.nan)
+        return found
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-ratios toxic : ordinary of seen grams and, for unseen ones, of their contexts; and the calibration."""
 
-    grams: np.ndarray
-    contexts: np.ndarray
+    grams: Ratios
+    contexts: Ratios
     weights: np.ndarray
 
 
-def _slots(texts: pa.Array) -> np.ndarray:
+def _hashes(texts: pa.Array) -> np.ndarray:
     block = TextBlock(texts)
-    return (block.hashes(block.offsets[:-1], block.offsets[1:]) % np.uint64(SLOTS)).astype(np.int64)
+    return block.hashes(block.offsets[:-1], block.offsets[1:])
 
 
 def _gram_counts(docs: DataFrame, labelled: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -82,6 +98,7 @@ def _log_ratios(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     An unseen gram gets each model's backoff weight times the same shared
     probability, which cancels out: its ratio depends on the context alone.
+    Contexts without labelled text say nothing and are left out.
     """
     sides = ("toxic", "ordinary")
     context = F.expr(f"left(gram, {ORDER - 1})")
@@ -94,19 +111,20 @@ def _log_ratios(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
             .join(totals, "context").join(backoff, "tail"))
     chance = {side: F.greatest(F.col(side) - DISCOUNT, F.lit(0.0)) / (F.col(f"{side}_total") + 1) + weight[side] * F.col("p") for side in sides}
     return (seen.select("gram", F.log(chance["toxic"] / chance["ordinary"]).alias("ratio")),
-            totals.select(F.col("context").alias("gram"), F.log(weight["toxic"] / weight["ordinary"]).alias("ratio")))
+            totals.where("toxic_total + ordinary_total > 0").select(F.col("context").alias("gram"), F.log(weight["toxic"] / weight["ordinary"]).alias("ratio")))
 
 
-def _table(ratios: DataFrame) -> np.ndarray:
-    """Mean log-ratio per slot as one array of fixed size; NaN marks slots without a gram."""
-    slotted = map_texts(ratios, ["gram"], lambda texts: [pa.array(_slots(texts))], [StructField("slot", LongType())], ["ratio"])
-    rows = slotted.groupBy("slot").agg(F.avg("ratio").alias("ratio")).toArrow()
-    table = np.full(SLOTS, np.nan, np.float16)
-    table[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
-    return table
+def _table(ratios: DataFrame) -> Ratios:
+    """All log-ratios; grows with the different grams of the labelled texts."""
+    hashed = map_texts(ratios.withColumn("ratio", F.col("ratio").cast("float")), ["gram"], lambda texts: [pa.array(_hashes(texts).view(np.int64))],
+                       [StructField("hash", LongType())], ["ratio"])
+    rows = hashed.toArrow()
+    keys = rows["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return Ratios(keys[order], rows["ratio"].to_numpy()[order].astype(np.float16))
 
 
-def _evidence(texts: pa.Array, grams: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+def _evidence(texts: pa.Array, grams: Ratios, contexts: Ratios) -> np.ndarray:
     """Per text the log-ratio per character, that of its strongest word, and the excess of its telling words
     summed and per word."""
     block = TextBlock(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")))
@@ -122,9 +140,9 @@ def _evidence(texts: pa.Array, grams: np.ndarray, contexts: np.ndarray) -> np.nd
     counts = np.diff(bounds) - ORDER + 1
     of = np.repeat(np.arange(len(one)), counts)
     at = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + bounds[of]
-    slot = lambda stop: (padded.hashes(edges[at], edges[at + stop]) % np.uint64(SLOTS)).astype(np.int64)
-    ratio = grams[slot(ORDER)].astype(np.float64)
-    ratio = np.where(np.isnan(ratio), np.nan_to_num(contexts[slot(ORDER - 1)]), ratio)
+    ratio = grams.look_up(padded.hashes(edges[at], edges[at + ORDER]))
+    unseen = np.flatnonzero(np.isnan(ratio))
+    ratio[unseen] = np.nan_to_num(contexts.look_up(padded.hashes(edges[at[unseen]], edges[at[unseen] + ORDER - 1])))
     word_ratio, word_size = np.bincount(of, ratio, len(one))[same], counts[same]
     result[:, 0] = np.bincount(rows, word_ratio, len(block)) / np.maximum(np.bincount(rows, word_size, len(block)), 1)
     np.maximum.at(result[:, 1], rows, word_ratio)
@@ -174,7 +192,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     return ToxicityModel(seen, contexts, _calibrate(features, rows["_toxic"].to_numpy()))
 
 
-def _with_evidence(docs: DataFrame, text: str, grams: np.ndarray, contexts: np.ndarray, keep: Sequence[str] | None) -> DataFrame:
+def _with_evidence(docs: DataFrame, text: str, grams: Ratios, contexts: Ratios, keep: Sequence[str] | None) -> DataFrame:
     tables = docs.sparkSession.sparkContext.broadcast((grams, contexts))
     return map_texts(docs, [text], lambda texts: [pa.array(x) for x in _evidence(texts, *tables.value).T],
                      [StructField(f"_evidence_{i}", DoubleType()) for i in range(EVIDENCE)], keep)

@@ -1,5 +1,9 @@
 """Held-out accuracy and edge cases of the toxicity models."""
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from duet.llm import toxicity
 
 
@@ -22,3 +26,12 @@ def test_odd_rows(spark):
     assert len(rows) == 96 and all(0 <= r.score <= 1 for r in rows)
     assert score[500] == score[501] < score[502] and score[503] < 0.5 < score[502]
     assert toxicity.score_toxicity(docs.limit(0), toxicity.fit_toxicity(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_every_gram_keeps_its_own_ratio(spark):
+    """Many made-up grams with ratios of their own, and others that have none."""
+    ratios = spark.range(300_000).select(F.format_string("%08d", "id").alias("gram"), (F.col("id") % 7).cast("double").alias("ratio"))
+    table = toxicity._table(ratios)
+    look_up = lambda ids: table.look_up(toxicity._hashes(pa.array([f"{i:08d}" for i in ids])))
+    assert (look_up(range(300_000)) == np.arange(300_000) % 7).all()
+    assert np.isnan(look_up(range(300_000, 400_000))).all()
