@@ -17,7 +17,7 @@ _TURN = re.compile(r"### ((?:[^\\\n]|\\.)*)\n(.*)</turn>\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 LEARNED_ROLE = "assistant"  # turns of this role carry the loss
 
-MAX_BRANCH = 2_000          # conversations per sequence from which a tree is divided by the hash of its second turn
+MAX_BRANCH = 2_000          # conversations that share a beginning, from which they are divided by the turn after it
 
 SEQUENCES = (
     "sequence_id long, text string, turns array<struct<node: long, parent: int, start: int, stop: int, "
@@ -96,18 +96,20 @@ def pack_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Turns are ordered by ``turn``, then role and text; null roles and texts read
     as empty, repeated rows are repeated turns, and rows without an id form one
-    conversation.  Equal conversations share all turns.  A first turn that very
-    many different conversations share is repeated once per part of its tree, so
-    that no task holds a whole hot tree.
+    conversation.  Equal conversations share all turns.  A beginning of any length
+    that very many different conversations share is repeated once per part of its
+    tree, so that no task holds a whole hot tree.
     """
     conversations = _conversations(turns)
     distinct = (conversations.withColumn("node", F.element_at("path", -1)).groupBy("node")
                 .agg(F.first(F.struct("path", "turns")).alias("c")).select("node", "c.path", "c.turns"))
-    root = F.element_at("path", 1)
-    hot = distinct.groupBy(root.alias("root")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MAX_BRANCH)
-    second = F.pmod(F.coalesce(F.try_element_at("path", F.lit(2)), F.lit(0)), F.ceil(F.col("n") / MAX_BRANCH))
-    placed = (distinct.withColumn("root", root).join(hot, "root", "left")
-              .withColumn("sequence_id", F.when(F.col("n").isNull(), F.col("root")).otherwise(F.xxhash64("root", second))))
+    beginnings = distinct.select("node", F.posexplode("path").alias("at", "begins"), F.col("path").alias("_path"))
+    hot = beginnings.groupBy("begins").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MAX_BRANCH)
+    # Each conversation goes by its longest hot beginning and the turn that follows.
+    follows = F.coalesce(F.try_element_at("_path", F.col("at") + 2), F.lit(0))
+    parts_of = (beginnings.join(F.broadcast(hot), "begins").groupBy("node")
+                .agg(F.max_by(F.xxhash64("begins", F.pmod(follows, F.ceil(F.col("n") / MAX_BRANCH))), "at").alias("divided")))
+    placed = distinct.join(parts_of, "node", "left").withColumn("sequence_id", F.coalesce("divided", F.element_at("path", 1)))
     parts = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
 
     def pack(table: pa.Table) -> pa.Table:

@@ -38,3 +38,12 @@ def test_hot_first_turn_is_divided(spark, monkeypatch):
     assert 2 <= sequences.count() <= 9
     assert members.join(chat_tree.read_back(sequences), "node").count() == 180
     assert chat_tree.pack_conversations(turns.limit(0))[0].count() == 0
+
+
+def test_hot_opening_is_divided(spark, monkeypatch):
+    """Made-up conversations that share their first three turns."""
+    monkeypatch.setattr(chat_tree, "MAX_BRANCH", 10)
+    turns = spark.createDataFrame([(i, t, "user", "same" if t < 3 else f"x{i}") for i in range(200) for t in range(4)], "conv_id long, turn long, role string, text string")
+    sequences, members = chat_tree.pack_conversations(turns)
+    assert max(sum(t.ends for t in s.turns) for s in sequences.collect()) <= 40
+    assert members.join(chat_tree.read_back(sequences), "node").count() == 200
