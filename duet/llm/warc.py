@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -103,43 +104,94 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
             "payload_bytes": size if revisit else len(payload), "payload": None if revisit else payload}, stop + 4
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member that starts at ``at`` and where it ends."""
+def _vouched(data: bytes, at: int, end: int) -> bool:
+    """Whether the record between ``at`` and ``end`` names a digest of its block that holds."""
+    head, _, rest = data[at:end].partition(b"\r\n\r\n")
+    named = re.search(rb"(?im)^warc-block-digest:\s*(sha1|sha256):(\S+)", head)
+    if not named:
+        return False
+    digest = hashlib.new(named[1].decode().lower(), rest[:-4]).digest()
+    return named[2].upper() in (base64.b32encode(digest).rstrip(b"="), digest.hex().upper().encode())
+
+
+def _member(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member that starts at ``at``, where reading ended, and what is wrong with it.
+
+    Of a damaged member, the content is what comes out before the error.
+    """
     reader, parts, end = zlib.decompressobj(31), [], at
     while not reader.eof:
         chunk = data[end:end + _CHUNK]
         if not len(chunk):
-            raise ValueError("compressed member is cut short")
-        parts.append(reader.decompress(chunk))
+            return b"".join(parts), end, "compressed member is cut short"
+        before = reader.copy()
+        try:
+            parts.append(reader.decompress(chunk))
+        except zlib.error as error:
+            try:
+                for i in range(len(chunk)):
+                    parts.append(before.decompress(chunk[i:i + 1]))
+                    end += 1
+            except zlib.error:
+                pass
+            return b"".join(parts), end, str(error)
         end += len(chunk)
-    return b"".join(parts), end - len(reader.unused_data)
+    return b"".join(parts), end - len(reader.unused_data), None
+
+
+def _within(content: bytes, damaged: bool) -> tuple[list[dict], str | None]:
+    """Intact records of a member's content, gaps between them, and the first problem.
+
+    Content of a damaged member can be wrong anywhere, so there a record's digest must vouch for it.
+    """
+    rows, at, lost, problem, first = [], 0, None, None, None
+    while at < len(content):
+        try:
+            record, end = _parse(content, at)
+            if damaged and not _vouched(content, at, end):
+                raise ValueError("no digest vouches for a record of a damaged member")
+        except ValueError as error:
+            if lost is None:
+                lost, problem = at, str(error)
+                first = first or problem
+            later = content.find(_VERSION, at + 1)
+            at = later if later >= 0 else len(content)
+            continue
+        if lost is not None:
+            rows.append({"record_type": "gap", "problem": f"{problem} (bytes {lost} to {at} of the member's content)"})
+            lost = None
+        rows.append(record)
+        at = end
+    if lost is not None:
+        rows.append({"record_type": "gap", "problem": f"{problem} (bytes {lost} to {at} of the member's content)"})
+    return rows, first
 
 
-def _at(data: bytes, view: memoryview, at: int) -> tuple[list[dict], int]:
+def _at(data: bytes, view: memoryview, at: int) -> tuple[list[dict], int, str | None]:
+    """Rows read at ``at``, where they end, and the error if the member that holds them is damaged."""
     if not data.startswith(_MEMBER, at):
         record, end = _parse(data, at)
-        return [record], end
-    try:
-        content, end = _member(view, at)
-    except zlib.error as error:
-        raise ValueError(str(error)) from error
-    records, inner = [], 0
-    while inner < len(content):
-        record, inner = _parse(content, inner)
-        records.append(record)
-    return records, end
+        return [record], end, None
+    content, end, error = _member(view, at)
+    rows, problem = _within(content, error is not None)
+    if (error or problem) and all(row["record_type"] == "gap" for row in rows):
+        raise ValueError(error or problem)
+    return rows, end, error
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All intact records of an archive, and one row of type ``gap`` for each stretch that had to be skipped.
 
     After a failed check the search goes on at the next gzip member or version
-    line that holds an intact record; everything before it is quarantined.
+    line that holds an intact record; everything before it is quarantined.  A
+    member may hold many records: those around a bad one are kept, and so are
+    those before the place where a damaged member cannot be read any further.
+    Its gap covers the whole member.
     """
     view, at, lost, problem = memoryview(data), 0, None, None
     while at < len(data):
         try:
-            records, end = _at(data, view, at)
+            records, end, error = _at(data, view, at)
         except ValueError as error:
             if lost is None:
                 if data[at:at + 2] == b"\r\n":  # padding between plain records
@@ -153,8 +205,14 @@ def salvage(data: bytes) -> Iterator[dict]:
             yield {"offset": lost, "size": at - lost, "record_type": "gap", "problem": problem}
             lost = None
         for record in records:
-            yield {"offset": at, "size": end - at, **record}
-        at = end
+            if error is None or record["record_type"] != "gap":
+                yield {"offset": at, "size": end - at, **record}
+        if error is None:
+            at = end
+            continue
+        lost, problem = at, error
+        later = _START.search(data, at + 1)
+        at = later.start() if later else len(data)
     if lost is not None:
         yield {"offset": lost, "size": len(data) - lost, "record_type": "gap", "problem": problem}
 

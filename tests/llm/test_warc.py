@@ -47,3 +47,19 @@ def test_salvage_plain_records():
     assert [r["record_type"] for r in rows] == ["response", "gap", "response", "response"]
     assert rows[1]["size"] == len(plain[1])
     assert list(warc.salvage(b"")) == []
+
+
+def test_salvage_within_a_member():
+    """An archive compressed as a whole; a wrong record, a cut and a flipped byte are made up for the test."""
+    plain = [warc._member(memoryview(x), 0)[0] for x in records(300)]
+    names = lambda data: [int(r["record_id"].rpartition(":")[2]) for r in warc.salvage(data) if r["record_type"] != "gap"]
+    whole = warc._gzip(b"".join(plain))
+    assert names(whole) == list(range(300))
+    wrong = warc._gzip(b"".join([plain[0], plain[1].replace(b"page 1", b"page 7"), *plain[2:]]))
+    assert names(wrong) == [0, *range(2, 300)]
+    assert [r["record_type"] for r in warc.salvage(wrong)][1] == "gap"
+    at = len(whole) * 3 // 4
+    for damaged in (whole[:at], whole[:at] + bytes([whole[at] ^ 255]) + whole[at + 1:]):
+        found = names(damaged + records(1)[0])
+        assert len(found) > 150 and found[:150] == list(range(150)) and found[-1] == 0
+        assert any(r["record_type"] == "gap" for r in warc.salvage(damaged))
