@@ -141,10 +141,12 @@ def map_texts(df: DataFrame, texts: Sequence[str], compute: Callable[..., Sequen
     """Append ``fields`` computed from the ``texts`` columns to the ``keep`` columns (default: all).
 
     ``compute`` gets one Arrow array per text column for each block of rows and
-    returns one array per field.  A field replaces a kept column of its name.
+    returns one array per field.  A field replaces a kept column of its name,
+    which Spark compares without case.
     """
     new = [field.name for field in fields]
-    kept = [name for name in (df.columns if keep is None else keep) if name not in new]
+    replaced = {name.lower() for name in new}
+    kept = [name for name in (df.columns if keep is None else keep) if name.lower() not in replaced]
     df = df.select(*[f"`{name}`" for name in dict.fromkeys([*kept, *texts])])
     schema = StructType([*(df.schema[name] for name in kept), *fields])
 
