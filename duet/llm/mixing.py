@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duet.llm.boxed_rows import boxed, unboxed
 from duet.llm.components import stored
 
 WEIGHTS = (1.0, 2.0, 3.0)  # given to the sources in turn, in code point order, null last
@@ -45,10 +46,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_cop
             .select("source", "source_size", F.least(F.col("cap"), F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")))
 
 
-def mix_sources(docs: DataFrame, size: str, source: str = "source", tie: Sequence[str] = ("doc_id",),
-                weights: Sequence[float] = WEIGHTS, max_copies: float = MAX_COPIES, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, size: str, **options: object) -> DataFrame:
     """Append ``source_size``, ``target`` and ``copies``: how often the mix takes each document.
 
+    The options are those of :func:`take_mix`.  Input columns of these names are replaced.
+    """
+    return unboxed(_mixed(docs, F.col(size), **options), docs.columns, {name: F.col(name) for name in ("source_size", "target", "copies")})
+
+
+def _mixed(docs: DataFrame, size: Column, source: str = "source", tie: Sequence[str] = ("doc_id",),
+           weights: Sequence[float] = WEIGHTS, max_copies: float = MAX_COPIES, seed: int = 17) -> DataFrame:
+    """The boxed rows of ``docs`` with ``source_size``, ``target`` and ``copies``.
+
     Every document of a source is expected target / source_size times.  These
     expectations are summed up along the source's documents, ordered by size and
     then by a hash of the ``tie`` columns; after adding one random offset per
@@ -58,23 +67,25 @@ def mix_sources(docs: DataFrame, size: str, source: str = "source", tie: Sequenc
     null source is a source of its own; a source of size 0 takes nothing.  The
     result depends on the rows and the seed only, not on their partitions.
     """
-    size_class = F.floor(F.log2(F.col(size) + 1) * _STEPS).cast("int")
-    part = F.pmod(F.xxhash64(*tie, F.lit(seed)), F.lit(_SPLITS)).cast("int")
-    rows = docs.withColumn("_source", F.struct(F.col(source).alias("source"))).withColumn("_part", F.struct(size_class.alias("c"), part.alias("p")))
+    ties = {f"tie_{at}": F.col(name) for at, name in enumerate(tie)}
+    size_class = F.floor(F.log2(F.col("size") + 1) * _STEPS).cast("int")
+    part = F.pmod(F.xxhash64(*ties, F.lit(seed)), F.lit(_SPLITS)).cast("int")
+    rows = (boxed(docs, {"size": size, "_source": F.struct(F.col(source).alias("source")), **ties})
+            .withColumn("_part", F.struct(size_class.alias("c"), part.alias("p"))))
     # Documents before each part of each source, from one small row per part.
-    parts = rows.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(size).alias("_size"))
+    parts = rows.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_size"))
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sums = parts.groupBy(F.col("_source.source").alias("source")).agg(F.sum("_size").alias("source_size"))
     targets = source_targets(sums, weights, max_copies).select(F.struct("source").alias("_source"), "source_size", "target")
     offsets = (parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(targets, "_source")
                .select("_source", "_part", "_before", "source_size", "target"))
-    within = Window.partitionBy("_source", "_part").orderBy(size, F.xxhash64(*tie, F.lit(seed + 1)), *tie)
+    within = Window.partitionBy("_source", "_part").orderBy("size", F.xxhash64(*ties, F.lit(seed + 1)), *ties)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     start = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     place = F.col("_before") + F.col("_place")
     return (rows.withColumn("_place", F.row_number().over(within)).join(offsets, ["_source", "_part"])
             .withColumn("copies", F.floor(start + expected * place) - F.floor(start + expected * (place - 1)))
-            .drop("_source", "_part", "_before", "_place"))
+            .select("row", "source_size", "target", "copies"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +94,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(docs, "size").select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def take_mix(docs: DataFrame, text: str = "text", tie: Sequence[str] = ("doc_id",), **options: object) -> DataFrame:
-    """The mixed collection itself: each document once per copy the mix takes, columns as in ``docs``."""
-    counted = docs.withColumn("_size", word_count(text))
-    mixed = mix_sources(counted, "_size", tie=tie, **options).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+def take_mix(docs: DataFrame, text: str = "text", **options: object) -> DataFrame:
+    """The mixed collection itself: each document once per copy the mix takes, columns as in ``docs``.
+
+    ``source`` and ``tie`` name its columns for the source and for telling
+    documents apart; ``weights``, ``max_copies`` and ``seed`` set the mix.
+    Documents without words have no size and are taken like any other of their source.
+    """
+    mixed = _mixed(docs, word_count(text), **options).where("copies > 0")
+    return unboxed(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))), docs.columns)
