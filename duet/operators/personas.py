@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duet.functions.expressions import clip, decode_labels, first_non_null, reverse_scale
@@ -197,3 +197,29 @@ def persona_pair_match_rates(clean: DataFrame, assigned: DataFrame) -> DataFrame
     return rows.groupBy("rater_cluster", "partner_cluster").agg(
         F.count(F.lit(1)).alias("rows"), (F.lit(100.0) * F.avg("dec")).alias("yes_rate"),
         (F.lit(100.0) * F.avg("match")).alias("match_rate"))
+
+
+def persona_separation(assigned: DataFrame, names: Mapping[int, str] = PERSONA_NAMES) -> DataFrame:
+    """How much closer people are to their own persona than to the next: mean silhouette value per cluster, -1 to 1.
+
+    A person's mean squared distance to the members of a cluster is that to its
+    centre plus the members' mean squared distance from it.  So five centres
+    stand for everyone, and no two people are compared.  A person alone in a
+    cluster counts 0, as does everyone if no other cluster has members.
+    """
+    people = assigned.where(F.col("cluster").isNotNull()).select("cluster", "extraversion", "rationality")
+    held = people.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.avg("extraversion").alias("x"), F.avg("rationality").alias("y"),
+                                         (F.var_pop("extraversion") + F.var_pop("rationality")).alias("spread")).collect()
+
+    def distance(c) -> Column:
+        return (F.col("extraversion") - c.x) ** 2 + (F.col("rationality") - c.y) ** 2 + c.spread
+
+    value = F.lit(0.0)
+    for c in held:
+        others = [distance(other) for other in held if other.cluster != c.cluster]
+        if c.n > 1 and others:
+            own, following = distance(c) * (c.n / (c.n - 1)), F.array_min(F.array(*others))
+            value = F.when(F.col("cluster") == c.cluster, F.coalesce(F.try_divide(following - own, F.greatest(own, following)), F.lit(0.0))).otherwise(value)
+    means = people.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("separation"))
+    grid = assigned.sparkSession.createDataFrame([(int(c), name) for c, name in names.items()], "cluster int, name string")
+    return F.broadcast(grid).join(means, "cluster", "left").select("cluster", "name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "separation")

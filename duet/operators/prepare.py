@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duet.functions.expressions import NUMBER_PATTERN
+
 
 def select_available(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The requested columns that exist, in request order."""
@@ -30,23 +32,34 @@ def conform_columns(df: DataFrame, aliases: Mapping[str, str] | None = None,
     return out
 
 
-def filter_cohort(df: DataFrame, **equals) -> DataFrame:
-    """Rows where every named column equals its value; a null satisfies no condition."""
-    cond: Column = F.lit(True)
-    for c, v in equals.items():
-        cond = cond & F.coalesce(F.col(c) == F.lit(v), F.lit(False))
-    return df.where(cond)
+def in_cohort(conditions: Mapping[str, object]) -> Column:
+    """True where every named column equals its value; a null satisfies no condition."""
+    met: Column = F.lit(True)
+    for name, value in conditions.items():
+        met = met & F.coalesce(F.col(name) == F.lit(value), F.lit(False))
+    return met
+
 
+def cast_strict(df: DataFrame, types: Mapping[str, str], among: Column | None = None) -> DataFrame:
+    """Cast columns to integer (cutting decimals off) or double, whether they hold numbers or text.
 
-def cast_strict(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to integer (truncating) or double; bad text fails the query, as does a null integer."""
-    out = {}
-    for c, t in types.items():
-        casted = F.col(c).cast(t)
-        if t in ("int", "integer", "bigint", "long"):
-            casted = F.when(F.col(c).isNull(), F.raise_error(F.lit(f"null in integer column {c}"))).otherwise(
-                F.col(c).cast("double").cast(t) if dict(df.dtypes).get(c) in ("double", "float") else casted)
-        out[c] = casted
+    A value that is no number fails the query with the column's name, as does a
+    null in an integer column.  Rows outside ``among``, if given, are not checked
+    and get nulls.
+    """
+    out, held = {}, dict(df.dtypes)
+    counts = F.lit(True) if among is None else among
+    for name, kind in types.items():
+        value = F.when(counts, F.col(name))
+        number = value
+        if held[name] == "string":
+            text = F.trim(value)
+            # Decimals hold ids of any length exactly; exponents and fractions are allowed.
+            number = F.when(text.rlike(NUMBER_PATTERN), text).try_cast("double" if kind in ("double", "float") else "decimal(38,8)")
+            number = F.when(value.isNotNull() & number.isNull(), F.raise_error(F.lit(f"no number in column {name}"))).otherwise(number)
+        if kind in ("int", "integer", "bigint", "long"):
+            number = F.when(counts & value.isNull(), F.raise_error(F.lit(f"null in integer column {name}"))).otherwise(number)
+        out[name] = number.cast(kind)
     return df.withColumns(out)
 
 

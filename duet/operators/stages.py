@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duet.functions.expressions import row_mean
+from duet.operators.prepare import resolve_label
 
 # Attributes with staged scores, in report order.
 BASES = ("attr", "fun", "intel", "like", "sinc", "amb")
@@ -119,6 +120,24 @@ def stage_means_by_outcome(scores: DataFrame, by: str = "match", levels: Sequenc
     return long.withColumn(by, F.col(by).cast("int"))
 
 
+def stage_means_by_label(export: DataFrame, labels: Sequence[str] = ("dec", "match"), bases: Sequence[str] = BASES) -> DataFrame:
+    """Mean score of yes and no cards per attribute and stage, from whatever stage columns an export has.
+
+    ``columns`` lists the columns that feed each score, in byte order.  The label
+    is the first of ``labels`` that the export has, and 0 if it has none; cards
+    whose label is null count on neither side.  Every attribute and stage is
+    present, with nulls where no column feeds it.
+    """
+    groups = {cell: sorted(names, key=str.encode) for cell, names in stage_columns(export.columns, bases).items()}
+    labelled = resolve_label(export, labels, name="_label")
+    scores = labelled.select("_label", *(row_mean([f"`{c}`" for c in names]).alias(score_name(*cell)) for cell, names in groups.items()))
+    means = scores.agg(*(F.avg(F.when(F.col("_label") == value, F.col(score_name(*cell)))).alias(f"{side}_{score_name(*cell)}")
+                         for cell in groups for value, side in ((1, "yes"), (0, "no"))))
+    rows = [F.struct(F.lit(b).alias("attribute"), F.lit(s).alias("stage"), F.array(*map(F.lit, names)).cast("array<string>").alias("columns"),
+                     *(F.col(f"{side}_{score_name(b, s)}").alias(f"{side}_mean") for side in ("yes", "no"))) for (b, s), names in groups.items()]
+    return means.select(F.inline(F.array(*rows)))
+
+
 def attach_attribute(df: DataFrame, lookup: DataFrame, on: str = "iid") -> DataFrame:
     """Left join a lookup on ``on``, matching null keys too; a key with several lookup rows fans out."""
     right = lookup.withColumnRenamed(on, "_lk")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duet.operators import audits, surveys
+from duet.operators import audits, keying, surveys
 from duet.plans import inputs
 from duet.session import fresh_dir
-from duet.sources.tables import read_stored
+from duet.sources.tables import read_stored, read_table
 
 
 def table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +50,13 @@ def preference_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def self_vs_received_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Self-ratings against the mean rating received from partners."""
     return surveys.self_vs_received_ratings(inputs.valid(spark, tables_dir))
+
+
+def cards_with_event_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scorecard with the event record in force when it was keyed, and whether that changed later."""
+    return keying.cards_with_event_record(inputs.cards(spark, tables_dir), read_table(spark, tables_dir, "waves"))
+
+
+def keying_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """The sittings in which each event's cards were keyed, with their number of wrong match flags."""
+    return keying.keying_sessions(inputs.cards(spark, tables_dir), gap_minutes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duet.operators import funnel
+from duet.operators import funnel, intervals
 from duet.plans import inputs
 from duet.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def field_yes_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yes and match rate of raters by coded field of study, with readable labels."""
     return funnel.field_yes_rates(inputs.clean(spark, tables_dir, carry=["field_cd"]),
                                   read_table(spark, tables_dir, "codebook"))
+
+
+def match_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether limited and extensive choice events differ in match rate, with 95% intervals over events."""
+    return intervals.match_rate_intervals(inputs.clean(spark, tables_dir, ["condtn"]))

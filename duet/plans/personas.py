@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duet.operators import personas, stages
 from duet.plans import inputs
-from duet.session import fresh_dir
+from duet.session import fresh_dir, shared_dir
+from duet.sources.tables import table_path
+from duet.sources.versions import current_number, files_state, publish, read_current
 
 
 def _axes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,12 +56,24 @@ def persona_clusters(spark: SparkSession, tables_dir: str, output_dir: str | Non
 Centroids = DataFrame | Sequence[tuple[int, float, float]]
 
 
+def stored_fit(spark: SparkSession, tables_dir: str, axes: DataFrame) -> list[tuple[int, float, float]]:
+    """Centroids of the stored scorecards' personas, fitted once for each state of their files.
+
+    The fit is kept in the shared folder, so all persona jobs use the same clusters; new or changed files call for a new one.
+    """
+    folder = f"{shared_dir(spark)}/duet/persona-fits/{files_state(spark, table_path(tables_dir, 'scorecards'))}"
+    stored = read_current(spark, folder, personas.centroid_table(spark, []).schema)
+    if current_number(spark, folder) < 0:
+        stored = publish(personas.centroid_table(spark, personas.fit_personas(axes)), folder)
+    return sorted((row.cluster, row.cx, row.cy) for row in stored.collect())
+
+
 def _assigned(spark: SparkSession, tables_dir: str, centroids: Centroids | None) -> DataFrame:
-    """Participants labelled with the given centroids, a stored table or a list; fitted if there are none."""
+    """Participants labelled with the given centroids, a table or a list; by default with the stored fit."""
     axes = _axes(spark, tables_dir)
     if isinstance(centroids, DataFrame):
         centroids = [tuple(row) for row in centroids.select("cluster", "cx", "cy").distinct().collect()]
-    return personas.assign_personas(axes, personas.fit_personas(axes) if centroids is None else centroids)
+    return personas.assign_personas(axes, stored_fit(spark, tables_dir, axes) if centroids is None else centroids)
 
 
 def assign_personas(spark: SparkSession, tables_dir: str, centroids: Centroids | None = None) -> DataFrame:
@@ -86,3 +100,8 @@ def persona_stage_means(spark: SparkSession, tables_dir: str, centroids: Centroi
     """Stage trajectories by rater persona: number and mean of the scores given per attribute and stage."""
     return stages.stage_means_by_persona(stages.stage_scores(inputs.valid(spark, tables_dir)),
                                          _assigned(spark, tables_dir, centroids), personas.PERSONA_NAMES)
+
+
+def persona_separation(spark: SparkSession, tables_dir: str, centroids: Centroids | None = None) -> DataFrame:
+    """Whether the personas are distinct groups: how much closer people are to their own than to the next."""
+    return personas.persona_separation(_assigned(spark, tables_dir, centroids))

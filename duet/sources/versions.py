@@ -8,6 +8,7 @@ deleted; old versions can be removed once no reader uses them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or [])
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A short name for the files at ``path`` as they are now: it changes when one is added, removed or rewritten."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)
+    listed = sorted((file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in files)
+    return hashlib.sha256(repr(listed).encode()).hexdigest()[:16]
+
+
 def _current(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest version whose write was completed."""
     complete = matching(spark, f"{table_dir}/version-*/_SUCCESS")

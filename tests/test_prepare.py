@@ -20,9 +20,9 @@ def test_select_and_conform(rows):
     assert [tuple(r) for r in got] == [(2.7, None, None), (None, None, None), (1.2, None, None)]
 
 
-def test_filter_cohort_skips_nulls(rows):
-    assert [r.card_id for r in prepare.filter_cohort(rows, dec=1, gender=1).collect()] == [1]
-    assert [r.card_id for r in prepare.filter_cohort(rows, gender=0).collect()] == [2]
+def test_cohorts_skip_nulls(rows):
+    assert [r.card_id for r in rows.where(prepare.in_cohort({'dec': 1, 'gender': 1})).collect()] == [1]
+    assert [r.card_id for r in rows.where(prepare.in_cohort({'gender': 0})).collect()] == [2]
 
 
 def test_resolve_label_is_a_column_choice(rows):
@@ -36,6 +36,10 @@ def test_cast_strict(rows):
     assert [r.score for r in prepare.cast_strict(rows.where("score IS NOT NULL"), {"score": "int"}).collect()] == [2, 1]
     with pytest.raises(Exception):
         prepare.cast_strict(rows, {"score": "int"}).collect()
+    with pytest.raises(Exception, match="no number in column text"):
+        prepare.cast_strict(rows, {"text": "int"}).collect()
+    texts = rows.sparkSession.createDataFrame([("9007199254740993.9", " 1e2 "), ("-3.0", None)], "a string, b string")
+    assert [tuple(r) for r in prepare.cast_strict(texts, {"a": "long", "b": "double"}).collect()] == [(9007199254740993, 100.0), (-3, None)]
 
 
 def test_stage_shifts(spark):

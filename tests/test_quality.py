@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from duet.operators import curation_sql, quality_sql as sql, ternary, trajectory
+from duet.operators import curation_sql, keying, keying_sql, quality_sql as sql, ternary, trajectory
 from duet.plans import audits, curation, inputs
 from duet.plans import trajectory as traj_jobs
 from duet.plans import triangle as tri_jobs
@@ -28,6 +28,8 @@ CASES = [
     (audits.match_flag_audit, sql.MATCH_FLAG_AUDIT_SQL),
     (audits.mirror_audit, sql.MIRROR_AUDIT_SQL),
     (audits.late_scorecards, sql.LATE_SCORECARDS_SQL),
+    (audits.cards_with_event_record, keying_sql.CARDS_WITH_EVENT_RECORD_SQL),
+    (audits.keying_sessions, keying_sql.KEYING_SESSIONS_SQL),
 ]
 
 
@@ -108,3 +110,15 @@ def test_trajectory_fallback_stage3(spark):
     assert set(got) == {1, 2}
     assert got[1].stage3_avg == 0.0 and got[2].stage3_avg == 30.0
     assert got[1].stage1_avg == 0.0 and got[2].stage1_avg == 30.0
+
+
+def test_longer_gaps_join_sessions(spark, sf0001):
+    cards = inputs.cards(spark, sf0001)
+    counts = []
+    for gap in (1, 30, 600, 10_000_000):
+        rows = keying.keying_sessions(cards, gap).collect()
+        assert sum(r.cards for r in rows) == cards.select("card_id").distinct().count()
+        counts.append(len(rows))
+    assert counts == sorted(counts, reverse=True) and counts[-1] == cards.select("wave").distinct().count()
+    with pytest.raises(ValueError):
+        keying.keying_sessions(cards, 0)
