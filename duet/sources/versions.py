@@ -11,12 +11,17 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duet.sources.tables import write_partitioned
 
 
+BUCKET = "bucket"
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, in order, on any file system that Spark reads."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -44,12 +49,20 @@ def current_number(spark: SparkSession, table_dir: str) -> int:
     return int(current.rsplit("/", 1)[1].split("-")[1]) if current else -1
 
 
-def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """The current version; no rows if the table was never published."""
-    current = _current(spark, table_dir)
-    if current is None:
+def _folders(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """Folders that make up the current table, by bucket; a table without buckets has one, named empty."""
+    complete = [path.removesuffix("/_SUCCESS") for path in matching(spark, f"{table_dir}/version-*/_SUCCESS")]
+    held = [path for path in matching(spark, f"{table_dir}/version-*/{BUCKET}=*") if path.rsplit("/", 1)[0] in set(complete)]
+    # Paths are in order of their versions, so the newest one of each bucket stays.
+    return {path.rsplit("=", 1)[1]: path for path in held} or {"": path for path in complete[-1:]}
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: StructType, buckets: Collection[int] | None = None) -> DataFrame:
+    """The current table, or only the given buckets of it; no rows if they were never published."""
+    folders = [path for bucket, path in _folders(spark, table_dir).items() if buckets is None or bucket == "" or int(bucket) in buckets]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(current).select(*schema.names)
+    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
 def publish(df: DataFrame, table_dir: str, number: int | None = None, partition_by: str | None = None) -> DataFrame:

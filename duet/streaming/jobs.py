@@ -26,14 +26,14 @@ ENCOUNTER_COLUMNS = ("card_id", "keyed_at", "iid", "pid", "wave", "gender", "dec
 
 
 def _keep_current(spark: SparkSession, tables_dir: str, table: str, resolve: Resolve, out: str, name: str,
-                  checkpoint_dir: str | None, max_files_per_trigger: int | None,
-                  columns: tuple[str, ...] | None = None, partition_by: str | None = None) -> DataFrame:
+                  checkpoint_dir: str | None, max_files_per_trigger: int | None, key: str,
+                  columns: tuple[str, ...] | None = None) -> DataFrame:
     """Take in new rows of ``table`` and return the resolved table kept as ``name`` below ``out``."""
     declared = schema_of(table)
     schema = StructType([declared[c] for c in columns or declared.names])
     stream = read_table_stream(spark, tables_dir, table, max_files_per_trigger).select(*schema.names)
     log_stream(stream, f"{out}/{name}_log", resolve, checkpoint_dir or f"{out}/_checkpoint")
-    return fold_log(spark, f"{out}/{name}_log", f"{out}/{name}", schema, resolve, partition_by)
+    return fold_log(spark, f"{out}/{name}_log", f"{out}/{name}", schema, resolve, key)
 
 
 def curate_scorecards_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -48,7 +48,7 @@ def curate_scorecards_stream(spark: SparkSession, tables_dir: str, output_dir: s
     """
     out = output_dir or fresh_dir(spark, "curate_scorecards_stream")
     curated = _keep_current(spark, tables_dir, "scorecards", curation.valid_cards, out, "curated", checkpoint_dir,
-                            max_files_per_trigger, partition_by="wave")
+                            max_files_per_trigger, "wave")
     publish_quarantine(curated, out)
     return curated_view(curated)
 
@@ -57,7 +57,7 @@ def _encounters(spark: SparkSession, tables_dir: str, out: str, checkpoint_dir:
                 max_files_per_trigger: int | None) -> DataFrame:
     return curation.clean_encounters(_keep_current(
         spark, tables_dir, "scorecards", curation.valid_cards, out, "cards", checkpoint_dir, max_files_per_trigger,
-        ENCOUNTER_COLUMNS))
+        "wave", ENCOUNTER_COLUMNS))
 
 
 def match_kpis_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -82,5 +82,5 @@ def latest_followups_stream(spark: SparkSession, tables_dir: str, output_dir: st
     """Keep each participant's latest follow-up answer current as responses arrive late and twice."""
     out = output_dir or fresh_dir(spark, "latest_followups_stream")
     latest = _keep_current(spark, tables_dir, "followups", curation.latest_followups, out, "followups",
-                           checkpoint_dir, max_files_per_trigger)
+                           checkpoint_dir, max_files_per_trigger, "iid")
     return latest.select("iid", *[c for c in latest.columns if c != "iid"])

@@ -2,8 +2,8 @@
 
 Each micro-batch is resolved on its own (copies dropped, latest version per key)
 and logged in a folder of its batch.  When the available batches are in, those
-logged since the last version are folded into the table and published as the
-next one.  Resolution can be applied in any grouping and more than once, so a
+logged since the last version are folded into the table; the buckets that they
+touch are published as the next one.  Resolution can be applied in any grouping and more than once, so a
 batch replayed after a failure changes nothing, and folded batches are never
 read again.
 """
@@ -13,9 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duet.sources.versions import current_number, matching, publish, read_current
+from duet.sources.versions import BUCKET, current_number, matching, publish, read_current
+
+BUCKETS = 128  # per table; the number must stay the same for as long as a table is kept
 
 Resolve = Callable[[DataFrame], DataFrame]
 
@@ -30,18 +33,20 @@ def log_stream(stream: DataFrame, log_dir: str, resolve: Resolve, checkpoint_dir
     query.awaitTermination()
 
 
-def fold_log(spark: SparkSession, log_dir: str, table_dir: str, schema: StructType, resolve: Resolve,
-             partition_by: str | None = None) -> DataFrame:
+def fold_log(spark: SparkSession, log_dir: str, table_dir: str, schema: StructType, resolve: Resolve, key: str) -> DataFrame:
     """Merge the batches logged since the current version into the table; returns the table.
 
-    A version's number is the count of batches that it holds.
+    Rows are kept in ``BUCKETS`` buckets by ``key``, a column that all versions of
+    a row share.  Only buckets that have new rows are read and written again.  A
+    version's number is the count of batches that the table holds.
     """
     batches = {int(path.rsplit("-", 1)[1]): path for path in matching(spark, f"{log_dir}/batch-*")}
     held, logged = current_number(spark, table_dir), max(batches, default=-1) + 1
-    if logged > held:
-        new = [path for batch, path in batches.items() if batch >= held]
-        table = read_current(spark, table_dir, schema)
-        if new:
-            table = table.unionByName(spark.read.schema(schema).parquet(*new))
-        publish(resolve(table), table_dir, logged, partition_by)
+    new = [path for batch, path in batches.items() if batch >= held]
+    if logged > held and new:
+        bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+        arrived = spark.read.schema(schema).parquet(*new)
+        touched = {row.bucket for row in arrived.select(bucket.alias("bucket")).distinct().collect()}
+        merged = resolve(read_current(spark, table_dir, schema, touched).unionByName(arrived))
+        publish(merged.withColumn(BUCKET, bucket), table_dir, logged, BUCKET)
     return read_current(spark, table_dir, schema)

@@ -105,3 +105,21 @@ def test_stored_tables_equal_batch_after_replay(spark, sf0001, arrivals, tmp_pat
         last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
         (commits / f".{last.name}.crc").unlink()
         last.unlink()  # as if the run had stopped before it noted the batch as done
+
+
+def test_one_new_card_rewrites_one_bucket(spark, sf0001, tmp_path):
+    """A made-up correction arrives alone: only its event's bucket is written again, and the table equals the batch job's."""
+    folder, out = tmp_path / "in", tmp_path / "out"
+    cards = _split(sf0001, "scorecards", str(folder / "scorecards.parquet"), 1)
+    jobs.curate_scorecards_stream(spark, str(folder), str(out))
+    before = set((out / "curated").glob("version-*/bucket=*"))
+    row = cards.slice(0, 1)
+    changed = {"card_id": 10 ** 15, "keyed_at": row["keyed_at"][0].as_py().replace(year=2099), "attr": 1.5}
+    for name, value in changed.items():
+        at = row.schema.get_field_index(name)
+        row = row.set_column(at, row.schema.field(at), pa.array([value], row.schema.field(at).type))
+    pq.write_table(row, folder / "scorecards.parquet" / "part-100.parquet")
+    got = jobs.curate_scorecards_stream(spark, str(folder), str(out))
+    assert len(before) > 1 and len(set((out / "curated").glob("version-*/bucket=*")) - before) == 1
+    want = curation.curate_scorecards(spark, str(folder), str(tmp_path / "batch"))
+    assert_same(got, want.toPandas())
