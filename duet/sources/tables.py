@@ -21,9 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     select and filter on the returned DataFrame.
     """
     path, declared = table_path(tables_dir, table), schema_of(table)
-    missing = sorted(set(declared.names) - set(read_stored(spark, tables_dir, table).columns))
+    stored = read_stored(spark, tables_dir, table)
+    missing = sorted(set(declared.names) - set(stored.columns))
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if all(stored.schema[field.name].dataType == field.dataType for field in declared):
+        return stored.select(*declared.names)
     return spark.read.schema(declared).parquet(path)
 
 
