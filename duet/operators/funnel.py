@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duet.operators.curation import clean_encounters, valid_cards
+
 
 def _rate(num: Column, den: Column, empty: float | None = 0.0) -> Column:
     """``100 * num / den``, or ``empty`` when the denominator is zero."""
@@ -141,6 +143,29 @@ def wave_funnel(clean: DataFrame, waves_current: DataFrame) -> DataFrame:
         "female_yes_rate", "male_yes_rate")
 
 
+def early_vs_final_funnel(cards: DataFrame, waves_current: DataFrame, days: int = 14) -> DataFrame:
+    """Per wave, its match figures ``days`` days after the event began beside the final ones.
+
+    ``cards`` are raw scorecards.  The early figures are computed as if only the
+    cards keyed before the cutoff existed, so a card corrected later counts with
+    its old values.  Waves without a record, an event date or any figures have
+    no row; a side without meetings shows zeros.
+    """
+    dated = waves_current.where(F.col("event_date").isNotNull()).select(
+        "wave", (F.col("event_date").cast("timestamp") + F.make_dt_interval(F.lit(days))).alias("cutoff"))
+    known = cards.join(dated, "wave")
+    sides = []
+    for side, rows in (("early", known.where(F.col("keyed_at") < F.col("cutoff"))), ("final", known)):
+        pairs = pair_outcomes(clean_encounters(valid_cards(rows)))
+        sides.append(pairs.groupBy("wave").agg(F.count(F.lit(1)).alias(f"{side}_interactions"),
+                                               F.count_if(F.col("matched") == 1).alias(f"{side}_matches")))
+    both = sides[0].join(sides[1], "wave", "full").na.fill(0)
+    figures = [c for side in ("early", "final") for c in (
+        F.col(f"{side}_interactions"), F.col(f"{side}_matches"),
+        _rate(F.col(f"{side}_matches"), F.col(f"{side}_interactions")).alias(f"{side}_rate"))]
+    return both.select("wave", *figures)
+
+
 def condition_funnel(clean_with_condtn: DataFrame) -> DataFrame:
     """Match and yes rate under limited (1) versus extensive (2) choice events."""
     per = funnel_by(clean_with_condtn, ["condtn"])

@@ -77,3 +77,31 @@ SELECT coalesce(l.label, 'unknown') AS label, count(DISTINCT c.iid) AS raters, c
        100.0 * avg(c."dec") AS yes_rate, 100.0 * avg(c."match") AS match_rate
 FROM clean c LEFT JOIN labels l ON c.field_cd = l.code
 GROUP BY 1"""
+
+# The cutoff is 14 days after the event began.
+EARLY_VS_FINAL_FUNNEL_SQL = "WITH " + CURRENT_WAVES_CTE + """,
+cards AS (SELECT s.wave, iid, pid, "dec", dec_o, keyed_at, card_id,
+                 keyed_at < CAST(CAST(w.event_date AS TIMESTAMP) AS TIMESTAMPTZ) + INTERVAL 336 HOUR AS early
+          FROM scorecards s JOIN waves_current w USING (wave) WHERE w.event_date IS NOT NULL AND pid IS NOT NULL),
+sides AS (SELECT *, 'final' AS side FROM cards UNION ALL SELECT *, 'early' AS side FROM cards WHERE early),
+latest AS (SELECT * FROM sides
+           QUALIFY row_number() OVER (PARTITION BY side, wave, iid, pid ORDER BY keyed_at DESC, card_id DESC) = 1),
+pairs AS (SELECT side, wave, max(CAST("dec" = 1 AND dec_o = 1 AS INT)) AS m FROM latest
+          WHERE "dec" IS NOT NULL AND dec_o IS NOT NULL AND iid IS NOT NULL
+          GROUP BY side, wave, least(iid, pid), greatest(iid, pid)),
+counted AS (SELECT wave, count(*) FILTER (WHERE side = 'early') AS ei, count(*) FILTER (WHERE side = 'early' AND m = 1) AS em,
+                   count(*) FILTER (WHERE side = 'final') AS fi, count(*) FILTER (WHERE side = 'final' AND m = 1) AS fm
+            FROM pairs GROUP BY wave)
+SELECT wave, ei AS early_interactions, em AS early_matches, CASE WHEN ei > 0 THEN 100.0 * em / ei ELSE 0.0 END AS early_rate,
+       fi AS final_interactions, fm AS final_matches, CASE WHEN fi > 0 THEN 100.0 * fm / fi ELSE 0.0 END AS final_rate
+FROM counted"""
+
+# Exact counts; the job itself estimates them.
+FUNNEL_CUBE_SQL = "WITH " + CLEAN_ENCOUNTERS_CTE + ", " + CURRENT_WAVES_CTE + """,
+rows AS (SELECT coalesce(strftime(w.event_date, '%Y-%m'), 'unknown') AS month, CAST(c.condtn AS VARCHAR) AS condtn,
+                CAST(gender AS VARCHAR) AS gender, iid, (c.wave, lo, hi) AS pair, "match" AS m
+         FROM clean c LEFT JOIN waves_current w USING (wave))
+SELECT coalesce(month, 'all') AS month, coalesce(condtn, 'all') AS condtn, coalesce(gender, 'all') AS gender,
+       count(DISTINCT iid) AS participants, count(DISTINCT pair) AS interactions,
+       count(DISTINCT pair) FILTER (WHERE m = 1) AS matches
+FROM rows GROUP BY CUBE (month, condtn, gender)"""

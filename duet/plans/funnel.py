@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duet.operators import funnel, intervals
+from duet.operators import funnel, intervals, summaries
 from duet.plans import inputs
+from duet.session import fresh_dir
 from duet.sources.tables import read_table
 
 
@@ -64,3 +65,19 @@ def field_yes_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether limited and extensive choice events differ in match rate, with 95% intervals over events."""
     return intervals.match_rate_intervals(inputs.clean(spark, tables_dir, ["condtn"]))
+
+
+def early_vs_final_funnel(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """How far each event's match figures still move after the first ``days`` days."""
+    return funnel.early_vs_final_funnel(inputs.cards(spark, tables_dir), inputs.waves_current(spark, tables_dir), days)
+
+
+def approx_funnel_cube(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Participants, meetings and matches for any mix of month, event format and gender.
+
+    Writes one small mergeable summary per combination as ``summaries`` below
+    ``output_dir`` and computes all rows from that table, not from the cards.
+    """
+    table = f"{output_dir or fresh_dir(spark, 'funnel_cube')}/summaries"
+    summaries.funnel_summaries(inputs.clean(spark, tables_dir, ["condtn"]), inputs.waves_current(spark, tables_dir)).write.parquet(table)
+    return summaries.funnel_cube(spark.read.parquet(table))

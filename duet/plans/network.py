@@ -7,9 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duet.operators import graph
+from duet.operators import circles, desirability, graph, pairing
 from duet.plans import inputs
-from duet.session import fresh_dir
+from duet.session import fresh_dir, materialize
 
 
 def yes_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +105,20 @@ def approx_top_received_yes(spark: SparkSession, tables_dir: str, k: int = 10,
                             eps: float = 0.001) -> DataFrame:
     """Approximate heavy hitters among received yes decisions."""
     return graph.approx_top_received_yes(graph.yes_edges(inputs.clean(spark, tables_dir)), k, eps)
+
+
+def desirability_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How wanted each participant is; a yes weighs more from someone wanted who says yes rarely."""
+    clean = materialize(inputs.clean(spark, tables_dir).select("card_id", "uid", "uid_partner", "gender", "wave", "dec"))
+    nodes = clean.select("uid").unionByName(clean.select(F.col("uid_partner").alias("uid"))).distinct()
+    return desirability.desirability_rank(nodes, graph.yes_edges(clean))
+
+
+def match_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The circles of participants connected through mutual matches, and how tightly each is woven in."""
+    return circles.match_circles(graph.match_edges(inputs.clean(spark, tables_dir)))
+
+
+def stable_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second dates for each event: mutual matches paired so that no two people would both rather have each other."""
+    return pairing.stable_pairs(pairing.possible_pairs(inputs.valid(spark, tables_dir)))
