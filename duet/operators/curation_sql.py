@@ -71,3 +71,17 @@ SELECT iid, response_id, wave, submitted_at, you_call, them_cal, date_3, numdate
        attr1_3, sinc1_3, intel1_3, fun1_3, amb1_3, shar1_3, attr3_3, sinc3_3, intel3_3, fun3_3,
        amb3_3, comments
 FROM fu"""
+
+COMPLETED_CARDS_SQL = "WITH " + VALID_CARDS_CTE + """,
+named AS (
+  SELECT v.* REPLACE (CASE WHEN v.pid <> v.iid THEN v.pid ELSE (
+      SELECT CASE WHEN count(DISTINCT o.iid) = 1 THEN min(o.iid) END FROM valid o
+      WHERE o.wave = v.wave AND o.iid <> v.iid AND o.pid = v.iid AND o.id = v.partner AND o.partner = v.id) END AS pid)
+  FROM valid v),
+kept AS (
+  SELECT * FROM named WHERE pid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY wave, iid, pid ORDER BY keyed_at DESC, card_id DESC) = 1)
+SELECT wave, iid, pid, card_id, false AS rebuilt, "dec", dec_o, attr, sinc, intel, fun, amb, shar, "like", prob, met FROM kept
+UNION ALL
+SELECT wave, pid, iid, card_id, true, dec_o, "dec", attr_o, sinc_o, intel_o, fun_o, amb_o, shar_o, like_o, prob_o, met_o
+FROM kept k WHERE NOT EXISTS (SELECT 1 FROM kept m WHERE m.wave = k.wave AND m.iid = k.pid AND m.pid = k.iid)"""

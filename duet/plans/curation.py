@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duet.operators import curation
+from duet.operators import completion, curation
 from duet.plans import inputs
-from duet.session import fresh_dir
+from duet.session import fresh_dir, materialize
 from duet.sources.tables import read_table
 from duet.sources.versions import publish, read_current
 
@@ -60,3 +60,15 @@ def latest_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each participant's latest follow-up survey answer, all columns as stored."""
     fu = inputs.followups_latest(spark, tables_dir)
     return fu.select("iid", *[c for c in fu.columns if c != "iid"])
+
+
+def rebuild_lost_cards(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scorecards completed so that every meeting has both sides.
+
+    Cards whose partner cannot be told are written as ``unresolved`` below ``output_dir``.
+    """
+    answers = [c for a in completion.SHARED_ANSWERS for c in (a, f"{a}_o")]
+    valid = inputs.valid(spark, tables_dir).select("card_id", "keyed_at", "wave", "iid", "pid", "id", "partner", *answers)
+    cards = materialize(completion.find_partners(materialize(valid)))
+    cards.where("pid is null").write.parquet(f"{output_dir or fresh_dir(spark, 'rebuild_lost_cards')}/unresolved")
+    return completion.complete_cards(cards)
