@@ -5,6 +5,7 @@ import math
 import pytest
 
 from duet.functions import stats
+from duet.functions.expressions import first_non_null
 from duet.operators import personas
 from duet.operators import personas_sql as sql
 from duet.plans import inputs
@@ -39,10 +40,17 @@ def test_median_fill(spark):
 
 
 def test_approx_medians_within_rank(spark, sf001):
-    exact = jobs.persona_table(spark, sf001)
-    approx = jobs.approx_persona_medians(spark, sf001)
-    raw = personas.persona_table(inputs.valid(spark, sf001)).count()
-    assert approx.count() == raw == exact.count()
+    """What fills the gaps of a column lies in the middle of its known values, to one value in a thousand."""
+    known = inputs.valid(spark, sf001).groupBy("iid").agg(
+        *[first_non_null(column, "card_id").alias(name) for name, column in personas.PERSON_COLUMNS]).toPandas().set_index("iid").sort_index()
+    filled = jobs.approx_persona_medians(spark, sf001).toPandas().set_index("iid").sort_index()
+    assert list(filled.index) == list(known.index)
+    for name in personas.FILLED:
+        values, gaps = known[name].dropna().astype(float), known[name].isna()
+        assert (filled[name][~gaps] == values).all()
+        if gaps.any():
+            (middle,) = set(filled[name][gaps])
+            assert (values < middle).mean() <= 0.501 and (values <= middle).mean() >= 0.499, name
 
 
 def test_clusters_laws(spark, sf001):
