@@ -50,6 +50,19 @@ def test_mix_meets_targets(spark):
     assert Counter(map(tuple, again)) == Counter(map(tuple, mixed))
 
 
+def test_copies_follow_the_running_sum(spark):
+    """From the shortest documents of a source on, the copies taken are the expected ones summed up, to less than one copy."""
+    docs = spark.createDataFrame(made_up_docs(), "doc_id long, source string, text string").withColumn("size", mixing.word_count("text"))
+    sources = defaultdict(list)
+    for r in mixing.mix_sources(docs, "size").collect():
+        sources[r.source].append(r)
+    for source, rows in sources.items():
+        rate = rows[0].target / rows[0].source_size if rows[0].source_size else 0
+        for longest in {r.size for r in rows if r.size < 25} | {max(r.size for r in rows)}:  # up to 25 words, documents are ordered by size alone
+            counted = [r.copies for r in rows if r.size <= longest]
+            assert abs(sum(counted) - rate * len(counted)) < 1 + 1e-6, (source, longest)
+
+
 def test_taken_rows_and_empty_table(spark):
     docs = spark.createDataFrame(made_up_docs(), "doc_id long, source string, text string")
     copies = mixing.mix_sources(docs.withColumn("n", mixing.word_count("text")), "n").selectExpr("sum(copies)").first()[0]
