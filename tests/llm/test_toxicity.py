@@ -1,7 +1,12 @@
 """Held-out accuracy and edge cases of the toxicity models."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from duet.llm import toxicity
@@ -35,3 +40,38 @@ def test_every_gram_keeps_its_own_ratio(spark):
     look_up = lambda ids: table.look_up(toxicity._hashes(pa.array([f"{i:08d}" for i in ids])))
     assert (look_up(range(300_000)) == np.arange(300_000) % 7).all()
     assert np.isnan(look_up(range(300_000, 400_000))).all()
+
+
+def test_ratios_equal_directly_computed_probabilities(spark):
+    """Made-up texts, toxic (1), ordinary (0) or without a label; every probability is counted from their words."""
+    texts = [("You blargo, you blargest BLARGO", 1), ("go away blargo", 1), ("the largest cargo goes away", 0), ("you are the best", 0), ("embargo on all cargo", None)]
+    grams = {1: Counter(), 0: Counter(), None: Counter()}
+    for text, toxic in texts:
+        for word in re.findall("[a-z]+", text.lower()):
+            padded = "\x02" * 7 + word + "\x03"
+            grams[toxic].update(padded[i:i + 8] for i in range(len(padded) - 7))
+    longer, kinds = set().union(*grams.values()), {}
+    for length in (5, 3, 1):  # each gram counts once per different longer gram that ends in it
+        kinds[length] = Counter(g[-length:] for g in longer)
+        longer = set(kinds[length])
+
+    def shared(gram):
+        counts = {g: n for g, n in kinds[len(gram)].items() if g[:-1] == gram[:-1]}
+        if len(gram) == 1:
+            return counts[gram] / sum(counts.values())
+        return (counts[gram] - 0.75 + 0.75 * len(counts) * shared(gram[-(len(gram) - 2):])) / sum(counts.values())
+
+    def rest(side, context):
+        counts = [n for g, n in grams[side].items() if g[:-1] == context]
+        return (0.75 * len(counts) + 1) / (sum(counts) + 1), sum(counts) + 1
+
+    def chance(side, gram):
+        weight, total = rest(side, gram[:-1])
+        return max(grams[side][gram] - 0.75, 0) / total + weight * shared(gram[-5:])
+
+    labelled = set(grams[1]) | set(grams[0])
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, x) for i, (_, x) in enumerate(texts) if x is not None], "_id long, _toxic int")
+    seen, contexts = toxicity._log_ratios(toxicity._gram_counts(docs, labels, "doc_id", "text"))
+    assert {r.gram: r.ratio for r in seen.collect()} == pytest.approx({g: math.log(chance(1, g) / chance(0, g)) for g in labelled})
+    assert {r.gram: r.ratio for r in contexts.collect()} == pytest.approx({c: math.log(rest(1, c)[0] / rest(0, c)[0]) for c in {g[:-1] for g in labelled}})
