@@ -144,7 +144,7 @@ def wave_funnel(clean: DataFrame, waves_current: DataFrame) -> DataFrame:
 
 
 def early_vs_final_funnel(cards: DataFrame, waves_current: DataFrame, days: int = 14) -> DataFrame:
-    """Per wave, its match figures ``days`` days after the event began beside the final ones.
+    """Per wave, its match figures ``days`` days after the event began (00:00 UTC) beside the final ones.
 
     ``cards`` are raw scorecards.  The early figures are computed as if only the
     cards keyed before the cutoff existed, so a card corrected later counts with
@@ -152,7 +152,7 @@ def early_vs_final_funnel(cards: DataFrame, waves_current: DataFrame, days: int
     no row; a side without meetings shows zeros.
     """
     dated = waves_current.where(F.col("event_date").isNotNull()).select(
-        "wave", (F.col("event_date").cast("timestamp") + F.make_dt_interval(F.lit(days))).alias("cutoff"))
+        "wave", F.timestamp_seconds((F.unix_date("event_date").cast("bigint") + days) * 86_400).alias("cutoff"))
     known = cards.join(dated, "wave")
     sides = []
     for side, rows in (("early", known.where(F.col("keyed_at") < F.col("cutoff"))), ("final", known)):
