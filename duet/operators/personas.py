@@ -31,6 +31,9 @@ PERSON_COLUMNS = (("wave", "wave"), ("gender", "gender"), ("age", "age"),
                   ("date_freq", "date"))
 FILLED = ("age", "attr_self", "sinc_self", "intel_self", "fun_self", "amb_self", "go_out", "date_freq")
 
+# Places on the axes that one task of a fit goes through.
+PLACES_PER_TASK = 50_000
+
 # Axis definitions: (column, sign) terms summed after standardising each column.
 EXTRAVERSION = (("fun_self", 1), ("go_out_reversed", 1), ("date_freq", 1))
 RATIONALITY = (("intel_self", 1), ("amb_self", 1), ("sinc_self", -1))
@@ -78,20 +81,24 @@ def nearest_centroid(centroids: Sequence[tuple[int, float, float]], x: str = "ex
 
 def _member_means(points: DataFrame, centroids) -> list[tuple[int, float, float]]:
     assigned = points.withColumn("cluster", nearest_centroid(centroids))
-    means = assigned.groupBy("cluster").agg(F.avg("extraversion").alias("cx"),
-                                            F.avg("rationality").alias("cy")).collect()
+    people = F.col("people") if "people" in points.columns else F.lit(1)
+    means = assigned.groupBy("cluster").agg((F.sum(F.col("extraversion") * people) / F.sum(people)).alias("cx"),
+                                            (F.sum(F.col("rationality") * people) / F.sum(people)).alias("cy")).collect()
     moved = {r.cluster: (r.cx, r.cy) for r in means}
     return [(c, *moved.get(c, (cx, cy))) for c, cx, cy in centroids]
 
 
 def _fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, list[tuple[float, float]]]:
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", weightCol="people").fit(vectors)
     return model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
 
 
 def settle(points: DataFrame, centroids: list[tuple[int, float, float]],
            max_rounds: int = 1_000) -> list[tuple[int, float, float]]:
-    """Move each centroid to its members' mean until none moves; raises RuntimeError if that never happens."""
+    """Move each centroid to its members' mean until none moves; raises RuntimeError if that never happens.
+
+    ``points`` are ``(extraversion, rationality)``; a column ``people`` says how many each one stands for.
+    """
     for _ in range(max_rounds):
         moved = _member_means(points, centroids)
         shift = max(abs(a[1] - b[1]) + abs(a[2] - b[2]) for a, b in zip(moved, centroids))
@@ -101,25 +108,32 @@ def settle(points: DataFrame, centroids: list[tuple[int, float, float]],
     raise RuntimeError(f"centroids still move after {max_rounds} rounds")
 
 
+def places(axes: DataFrame) -> DataFrame:
+    """Each different place on the axes once, with the number of ``people`` there; few places make few partitions."""
+    on = ["extraversion", "rationality"]
+    found = materialize(axes.where(F.col("extraversion").isNotNull() & F.col("rationality").isNotNull())
+                        .groupBy(*on).agg(F.count(F.lit(1)).alias("people")))
+    return found.repartition(found.count() // PLACES_PER_TASK + 1, *on).sortWithinPartitions(*on)
+
+
 def fit_personas(axes: DataFrame, k: int = 5, seed: int = 42, restarts: int = 10,
                  max_iter: int = 40, max_rounds: int = 1_000) -> list[tuple[int, float, float]]:
     """K-means centroids of the persona axes: best of ``restarts`` MLlib fits, numbered by position.
 
     Rows with a null axis are left out.  The restarts (seeds ``seed``,
     ``seed + 1``, ...) are submitted concurrently as independent Spark jobs
-    over one cached input, laid out by ``iid`` so that the result does not
-    depend on how the rows arrive.  The winning centroids are polished with Lloyd
+    over one cached input: each different place on the axes once, with the number
+    of people there, laid out by place so that the result does not depend on how
+    the rows arrive.  The fit takes hundreds of passes, so the input has only as
+    many partitions as its size calls for.  The winning centroids are polished with Lloyd
     steps (assign, then move each centroid to its members' mean) until they
     settle, so each centroid is the mean of its members; if they have not after
     ``max_rounds`` steps, the fit fails.  Clusters are numbered
     by centroid extraversion, then rationality.  Returns
     ``[(cluster, cx, cy), ...]``: ``k`` rows on the driver.
     """
-    parts = int(axes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = (axes.where(F.col("extraversion").isNotNull() & F.col("rationality").isNotNull())
-              .select("iid", "extraversion", "rationality").repartition(parts, "iid").sortWithinPartitions("iid").persist())
-    vectors = VectorAssembler(inputCols=["extraversion", "rationality"], outputCol="features").transform(
-        points).select("features")
+    points = places(axes).persist()
+    vectors = VectorAssembler(inputCols=["extraversion", "rationality"], outputCol="features").transform(points).select("features", "people")
     try:
         if vectors.isEmpty():
             return []

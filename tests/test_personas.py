@@ -125,3 +125,10 @@ def test_persona_stage_means_add_up(spark, sf0001):
         given = scores[f"{attribute}_{stage}"].dropna().astype(float)
         assert part.n.sum() == len(given)
         assert (part.n * part["mean"]).sum() == pytest.approx(given.sum())
+
+
+def test_fit_reads_each_place_once_in_few_tasks(spark):
+    rows = [(at, float(at % 5), float(at % 3)) for at in range(300)] + [(300, None, 1.0)]
+    found = personas.places(spark.createDataFrame(rows, "iid long, extraversion double, rationality double"))
+    assert found.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, found.collect())) == [(float(x), float(y), 20) for x in range(5) for y in range(3)]
