@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duet.functions.expressions import coerce_numeric
 from duet.plans import audits, funnel
-from duet.sources.csv import inspect_files, read_records, scan_csv_auto
+from duet.sources.csv import inspect_files, read_records, scan_csv_auto, write_csv
 
 
 def test_numeric_parsing(spark):
@@ -48,3 +48,13 @@ def test_columns_by_name_and_exact_text(spark, tmp_path):
     assert [r._broken.strip() for r in read_records(spark, paths, "code int, name string").collect() if r._broken] == ['"cut"']
     with pytest.raises(ValueError, match="b.csv lacks the columns age"):
         scan_csv_auto(spark, [str(tmp_path / "b.csv")], "code int, age int")
+
+
+def test_exports_are_written_compressed(spark, tmp_path):
+    """Every value of these exports is quoted, so most of a plain file is repetition."""
+    rows = spark.range(20_000).selectExpr("cast(id % 50 as int) code", "'caf\u00e9' name")
+    write_csv(rows, str(tmp_path / "out"), "ISO-8859-1")
+    files = list((tmp_path / "out").glob("part-*"))
+    assert sum(file.stat().st_size for file in files) < 20_000 * len('"10","caf"') / 4
+    read = scan_csv_auto(spark, [str(file) for file in files], "code int, name string")
+    assert read.drop("source").exceptAll(rows).count() == 0 and read.count() == 20_000
