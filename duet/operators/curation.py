@@ -20,29 +20,37 @@ RATED = ("attr", "sinc", "intel", "fun", "amb", "shar", "like", "prob")
 RANGE_CHECKED = RATED + tuple(f"{r}_o" for r in RATED)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], lay_out: str | None = None) -> DataFrame:
     """Keep one row per key: the first in ``order`` (give it a total order).
 
     Planned as a partitioned ``row_number() = 1``: Spark inserts a partial
     per-key limit before the shuffle, so a key repeated many times ships at
     most one row per input task.
+
+    ``lay_out`` names a column that the rows of a key share.  The result then
+    lies in its order, a frequent value over several tasks, and can be written
+    partitioned by it as it is.  Wide rows so move once, and are sorted only there.
     """
+    if lay_out:
+        keys = [lay_out, *(key for key in keys if key != lay_out)]
+        df = df.repartitionByRange(*keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def valid_cards(cards: DataFrame) -> DataFrame:
+def valid_cards(cards: DataFrame, lay_out: str | None = None) -> DataFrame:
     """Resolve raw scorecards to valid cards.
 
     Copies of a card (equal ``card_id``) count once.  Among cards with the same
     ``wave, iid`` and a non-null ``pid``, only the latest keyed survives (ties:
     larger ``card_id``); a card without partner always survives.  One shuffle
-    on the card key does both, because copies share that key.
+    on the card key does both, because copies share that key.  ``lay_out`` is
+    that of :func:`latest_per_key`.
     """
     solo = F.when(F.col("pid").isNull(), F.col("card_id"))
     keyed = cards.withColumn("_solo", solo)
     return latest_per_key(keyed, ["wave", "iid", "pid", "_solo"],
-                          [F.col("keyed_at").desc(), F.col("card_id").desc()]).drop("_solo")
+                          [F.col("keyed_at").desc(), F.col("card_id").desc()], lay_out).drop("_solo")
 
 
 def quarantine_flag(decisions: Iterable[str] = ("dec", "dec_o", "match"),
@@ -99,7 +107,7 @@ def merge_waves(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["wave"], order)
 
 
-def latest_followups(followups: DataFrame) -> DataFrame:
+def latest_followups(followups: DataFrame, lay_out: str | None = None) -> DataFrame:
     """Each participant's latest follow-up answer (latest ``submitted_at``, ties larger ``response_id``)."""
     return latest_per_key(followups, ["iid"],
-                          [F.col("submitted_at").desc(), F.col("response_id").desc()])
+                          [F.col("submitted_at").desc(), F.col("response_id").desc()], lay_out)

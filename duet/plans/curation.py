@@ -35,7 +35,7 @@ def curate_scorecards(spark: SparkSession, tables_dir: str, output_dir: str | No
     curation runs once.  Running it twice, or on doubled input, gives the same rows.
     """
     out = output_dir or fresh_dir(spark, "curate_scorecards")
-    curated = publish(inputs.valid(spark, tables_dir), f"{out}/curated", partition_by="wave")
+    curated = publish(curation.valid_cards(inputs.cards(spark, tables_dir), "wave"), f"{out}/curated", partition_by="wave")
     publish_quarantine(curated, out)
     return curated_view(curated)
 

@@ -51,18 +51,3 @@ def read_table_stream(spark: SparkSession, tables_dir: str, table: str,
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
-
-
-def write_partitioned(df: DataFrame, path: str, by: str = "wave", mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet partitioned by ``by``, with few files per partition value.
-
-    The ``rebalance`` hint lets adaptive execution gather each value's rows
-    into few tasks while splitting a value that holds a large share of the
-    rows, so neither many small files nor one oversized task result.
-    """
-    rebalanced(df, by).write.mode(mode).partitionBy(by).parquet(path)
-
-
-def rebalanced(df: DataFrame, *by: str) -> DataFrame:
-    """``df`` hash-distributed by ``by``; adaptive execution sizes the partitions and splits skewed values."""
-    return df.hint("rebalance", *by)

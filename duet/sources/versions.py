@@ -16,9 +16,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from duet.sources.tables import write_partitioned
-
-
 BUCKET = "bucket"
 
 
@@ -66,12 +63,12 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType, bucket
 
 
 def publish(df: DataFrame, table_dir: str, number: int | None = None, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as the next version, or as version ``number``; returns it read back."""
+    """Write ``df`` as the next version, or as version ``number``; returns it read back.
+
+    Rows are not moved: each task writes a file for every value of ``partition_by`` that it holds, so lay ``df`` out by that column.
+    """
     spark = df.sparkSession
     number = current_number(spark, table_dir) + 1 if number is None else number
     path = f"{table_dir}/version-{number:012d}-{uuid.uuid4().hex[:8]}"
-    if partition_by:
-        write_partitioned(df, path, partition_by)
-    else:
-        df.write.parquet(path)
+    df.write.partitionBy(*[partition_by] if partition_by else []).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -1,8 +1,10 @@
 """Published tables: repeated runs on one folder, merging, and failed writes."""
 
 from duet.operators import curation_sql
+from duet.operators.curation import valid_cards
 from duet.plans import curation
 from duet.schemas import schema_of
+from duet.sources.tables import read_table
 from duet.sources.versions import current_number, publish, read_current
 from oracle import assert_same, duck
 
@@ -31,3 +33,14 @@ def test_unfinished_version_is_not_read(spark, tmp_path):
     publish(spark.createDataFrame([("goal", 1, "fun")], schema), table)
     (tmp_path / "t" / "version-000000000001-unfinished").mkdir()
     assert [tuple(r) for r in read_current(spark, table, schema).collect()] == [("goal", 1, "fun")]
+
+
+def test_cards_laid_out_by_event_move_once(spark, sf0001):
+    """Valid cards come in order of their event after one shuffle, which no sort of whole cards precedes."""
+    cards = read_table(spark, sf0001, "scorecards")
+    laid = valid_cards(cards, "wave")
+    plan = laid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Sort " not in plan[plan.index("Exchange "):]
+    waves = [row.wave for row in laid.select("wave").collect()]
+    assert waves == sorted(waves)
+    assert_same(laid, valid_cards(cards).toPandas())
