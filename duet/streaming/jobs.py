@@ -32,7 +32,7 @@ def _keep_current(spark: SparkSession, tables_dir: str, table: str, resolve: Res
     declared = schema_of(table)
     schema = StructType([declared[c] for c in columns or declared.names])
     stream = read_table_stream(spark, tables_dir, table, max_files_per_trigger).select(*schema.names)
-    log_stream(stream, f"{out}/{name}_log", resolve, checkpoint_dir or f"{out}/_checkpoint")
+    log_stream(stream, f"{out}/{name}_log", checkpoint_dir or f"{out}/_checkpoint")
     return fold_log(spark, f"{out}/{name}_log", f"{out}/{name}", schema, resolve, key)
 
 

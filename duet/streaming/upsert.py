@@ -1,9 +1,9 @@
 """Upserts from streams into versioned tables.
 
-Each micro-batch is resolved on its own (copies dropped, latest version per key)
-and logged in a folder of its batch.  When the available batches are in, those
-logged since the last version are folded into the table; the buckets that they
-touch are published as the next one.  Resolution can be applied in any grouping and more than once, so a
+Each micro-batch is logged as it came in a folder of its batch.  When the available
+batches are in, those logged since the last version are resolved (copies dropped,
+latest version per key) together with the table; the buckets that they touch are
+published as the next one.  So a new row moves between tasks once.  Resolution can be applied in any grouping and more than once, so a
 batch replayed after a failure changes nothing, and folded batches are never
 read again.
 """
@@ -20,13 +20,14 @@ from duet.sources.versions import BUCKET, current_number, matching, publish, rea
 
 BUCKETS = 128  # per table; the number must stay the same for as long as a table is kept
 
-Resolve = Callable[[DataFrame], DataFrame]
+# Takes rows and the column to lay the result out by.
+Resolve = Callable[[DataFrame, str], DataFrame]
 
 
-def log_stream(stream: DataFrame, log_dir: str, resolve: Resolve, checkpoint_dir: str) -> None:
+def log_stream(stream: DataFrame, log_dir: str, checkpoint_dir: str) -> None:
     """Log everything that has arrived, one folder per micro-batch, then stop; resumes from ``checkpoint_dir``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolve(batch).write.mode("append").parquet(f"{log_dir}/batch-{batch_id}")
+        batch.write.mode("append").parquet(f"{log_dir}/batch-{batch_id}")
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
@@ -47,6 +48,6 @@ def fold_log(spark: SparkSession, log_dir: str, table_dir: str, schema: StructTy
         bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
         arrived = spark.read.schema(schema).parquet(*new)
         touched = {row.bucket for row in arrived.select(bucket.alias("bucket")).distinct().collect()}
-        merged = resolve(read_current(spark, table_dir, schema, touched).unionByName(arrived))
-        publish(merged.withColumn(BUCKET, bucket), table_dir, logged, BUCKET)
+        rows = read_current(spark, table_dir, schema, touched).unionByName(arrived).withColumn(BUCKET, bucket)
+        publish(resolve(rows, BUCKET), table_dir, logged, BUCKET)
     return read_current(spark, table_dir, schema)

@@ -123,3 +123,11 @@ def test_one_new_card_rewrites_one_bucket(spark, sf0001, tmp_path):
     assert len(before) > 1 and len(set((out / "curated").glob("version-*/bucket=*")) - before) == 1
     want = curation.curate_scorecards(spark, str(folder), str(tmp_path / "batch"))
     assert_same(got, want.toPandas())
+
+
+def test_batches_are_logged_as_they_come(spark, arrivals, tmp_path):
+    """Re-sent cards are dropped when batches are folded into the table, not by a shuffle of each batch before."""
+    jobs.curate_scorecards_stream(spark, str(arrivals), str(tmp_path / "out"))
+    arrived = spark.read.parquet(str(arrivals / "scorecards.parquet"))
+    logged = spark.read.parquet(str(tmp_path / "out" / "curated_log" / "batch-*"))
+    assert logged.count() == arrived.count() > arrived.select("card_id").distinct().count()
