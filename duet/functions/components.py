@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def laid_out(df: DataFrame, key: str) -> DataFrame:
+    """``df`` written once in buckets of ``key`` and read back: later joins on ``key`` leave its rows where they are.
+
+    For a large table that meets small, changing ones round after round.  Join those with the hint ``shuffle_hash``: then
+    the large table is not sorted again, and rows of one key stay together, so what they send on compresses well.
+    Spark keeps buckets only for named tables, so the table has a name until it is open; its files stay in the shared folder.
+    """
+    spark, name = df.sparkSession, f"laid_out_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(
+        name, format="parquet", path=fresh_dir(spark, "step"))
+    table = spark.table(name)
+    spark.sql(f"drop table {name}")
+    return table
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``: the smallest node that links lead to.
 

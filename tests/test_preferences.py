@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from duet.functions.components import laid_out
 from duet.operators import effects, preferences
 from duet.plans import preferences as jobs
 
@@ -42,6 +43,23 @@ def test_effects_of_no_cards(spark):
     assert effects.rating_effects(spark.createDataFrame([(1, None, 5.0)], "iid long, pid long, attr double")).count() == 0
 
 
+def test_rows_laid_out_stay_in_place(spark):
+    """A join with changing numbers shuffles those only, and no table name is left behind."""
+    large = laid_out(spark.range(500).selectExpr("id % 50 as cell", "id"), "cell")
+    numbers = spark.range(500).selectExpr("id % 50 as cell", "id as step").groupBy("cell").sum("step").hint("shuffle_hash")
+    joined = large.join(numbers, "cell")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert joined.count() == 500 and not [t for t in spark.catalog.listTables() if t.name.startswith("laid_out")]
+
+
+def test_people_who_met_the_same_others_share_cells(spark):
+    """Made-up events of 64 raters whose ids are scattered over all events."""
+    people = spark.range(640).selectExpr("id as i", "id % 10 as met")
+    rows = effects.numbered(people, "i", "from").collect()
+    assert sorted(r["from"] for r in rows) == list(range(640))
+    assert len({(r.i % 10, r["from"] // effects.CELL) for r in rows}) == 10
+
+
 def test_effects_of_stored_cards(spark, sf0001):
     from duet.plans import inputs
     cards = [tuple(r) for r in inputs.valid(spark, sf0001).where("pid is not null and attr is not null and pid != iid").select("iid", "pid", "attr").collect()]
