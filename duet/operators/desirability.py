@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duet.functions.components import stored
+from duet.functions.components import laid_out, stored
 
 # Passes over the yes decisions between two corrections of the scores.
 PASSES = 5
@@ -33,18 +33,23 @@ def desirability_rank(nodes: DataFrame, edges: DataFrame, follow: float = 0.85,
     links = edges.where("source != target").groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
     given = links.groupBy(F.col("source").alias("uid")).agg(F.sum("n").alias("given"))
     received = links.groupBy(F.col("target").alias("uid")).agg(F.sum("n").alias("received"))
-    people = stored(nodes.select("uid").join(given, "uid", "left").join(received, "uid", "left").na.fill(0))
+    # Nodes get numbers, which are lighter to move and compare than their names.
+    people = stored(nodes.select("uid").join(given, "uid", "left").join(received, "uid", "left").na.fill(0)
+                    .withColumn("node", F.monotonically_increasing_id()))
     # A link from each node to itself carries its own numbers through a pass, so that a pass is one join and one sum.
-    steps = stored(links.join(given, F.col("source") == F.col("uid"))
-                   .select("source", "target", (F.lit(follow) * F.col("n") / F.col("given")).alias("flow"), F.lit(0.0).alias("own"))
-                   .unionByName(people.select(F.col("uid").alias("source"), F.col("uid").alias("target"), F.lit(0.0).alias("flow"), F.lit(1.0).alias("own"))))
+    # Links lie with their source, so that passes move numbers of nodes only.
+    sources = people.select(F.col("uid").alias("source"), F.col("node").alias("from"), "given")
+    targets = people.select(F.col("uid").alias("target"), F.col("node").alias("to"))
+    steps = laid_out(links.join(sources, "source").join(targets, "target")
+                     .select("from", "to", (F.lit(follow) * F.col("n") / F.col("given")).alias("flow"), F.lit(0.0).alias("own"))
+                     .unionByName(people.select(F.col("node").alias("from"), F.col("node").alias("to"), F.lit(0.0).alias("flow"), F.lit(1.0).alias("own"))), "from")
 
     missing = [f"m{k}" for k in range(PASSES + 1)]
-    state = people.select("uid", F.lit(0.0).alias("y"), F.lit(1.0).alias("m0"))
+    state = people.select("node", F.lit(0.0).alias("y"), F.lit(1.0).alias("m0"))
     for _ in range(max_rounds):
         for k in range(PASSES):
             kept = ["y", *missing[:k + 1]]
-            state = (steps.join(state.withColumnRenamed("uid", "source"), "source").groupBy(F.col("target").alias("uid"))
+            state = (steps.join(state.withColumnRenamed("node", "from").hint("shuffle_hash"), "from").groupBy(F.col("to").alias("node"))
                      .agg(*(F.sum(F.col("own") * F.col(c)).alias(c) for c in kept), F.sum(F.col("flow") * F.col(missing[k])).alias(missing[k + 1])))
         state = stored(state)
         mix = _best_mix(state, missing)
@@ -54,14 +59,14 @@ def desirability_rank(nodes: DataFrame, edges: DataFrame, follow: float = 0.85,
         worst = sizes.worst
         if sizes.mixed is not None and not sizes.mixed <= sizes.plain:
             mix, rest, worst = [1.0] * PASSES, F.col(missing[-1]), sizes.plain_worst
-        state = state.select("uid", (F.col("y") + sum(F.lit(c) * F.col(m) for c, m in zip(mix, missing))).alias("y"), rest.alias("m0"))
+        state = state.select("node", (F.col("y") + sum(F.lit(c) * F.col(m) for c, m in zip(mix, missing))).alias("y"), rest.alias("m0"))
         if worst is None or worst <= tolerance:
             break
     else:
         raise RuntimeError(f"desirability still moves after {max_rounds} rounds")
 
     # One more plain step; nobody has less than the share that everyone gets.
-    final = people.join(state, "uid").select("uid", "given", "received", F.when(F.col("received") == 0, 1.0).otherwise(
+    final = people.join(state, "node").select("uid", "given", "received", F.when(F.col("received") == 0, 1.0).otherwise(
         F.greatest(F.lit(1.0), F.col("y") + F.col("m0"))).alias("y"))
     total = F.lit(final.agg(F.sum("y")).first()[0]).cast("double")
     return final.select("uid", "given", "received", (F.col("y") / total).alias("score"))

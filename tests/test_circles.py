@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from duet.functions.components import laid_out
 from duet.operators import circles, desirability, funnel_sql, pairing
 from duet.plans import funnel, inputs, network
 from oracle import assert_same, duck
@@ -80,6 +81,18 @@ def circles_by_hand(edges):
     return {(p, len(near[p]), *circle[p], core[p]) for p in near}
 
 
+def test_passes_leave_links_in_place(spark, monkeypatch):
+    """Every link lies with its source, as numbers, and so does each node's link to itself."""
+    kept = []
+    monkeypatch.setattr(desirability, "laid_out", lambda df, key: kept.append((laid_out(df, key), key)) or kept[-1][0])
+    nodes, edges = "abc", [("a", "b"), ("a", "c"), ("b", "c"), ("b", "b")]
+    rows = desirability.desirability_rank(spark.createDataFrame([(p,) for p in nodes], "uid string"),
+                                          spark.createDataFrame(edges, "source string, target string")).collect()
+    scores_agree(rows, nodes, edges)
+    (steps, key), = kept
+    assert key == "from" and steps.count() == 6 and {kind for _, kind in steps.dtypes} == {"bigint", "double"}
+
+
 def test_circles_of_small_graphs(spark):
     pick = np.random.default_rng(3)
     random = [(f"r{a}", f"r{b}") for a, b in pick.integers(0, 40, (110, 2))]
