@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duet.functions.components import connected_components, stored
+from duet.functions.components import connected_components, laid_out, stored
 
 # Rounds of core numbers between two written tables.
 ROUNDS = 4
@@ -27,7 +27,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
     before, total = None, cores.agg(F.sum("core")).first()[0]
     while total != before:
         for _ in range(ROUNDS):
-            counted = links.join(cores.withColumnRenamed("uid", "other"), "other").groupBy("uid", "core").agg(F.count(F.lit(1)).alias("n"))
+            counted = links.join(cores.withColumnRenamed("uid", "other").hint("shuffle_hash"), "other").groupBy("uid", "core").agg(F.count(F.lit(1)).alias("n"))
             cores = (counted.withColumn("n", F.sum("n").over(falling)).groupBy("uid")
                      .agg(F.max(F.least("core", "n")).alias("core")))
         cores = stored(cores)
@@ -44,8 +44,9 @@ def match_circles(edges: DataFrame) -> DataFrame:
     """
     pairs = stored(edges.where("source != target")
                    .select(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")).distinct())
-    links = stored(pairs.select(F.col("a").alias("uid"), F.col("b").alias("other"))
-                   .unionByName(pairs.select(F.col("b").alias("uid"), F.col("a").alias("other"))))
+    # Links lie with their far end, whose core number each round looks up.
+    links = laid_out(pairs.select(F.col("a").alias("uid"), F.col("b").alias("other"))
+                     .unionByName(pairs.select(F.col("b").alias("uid"), F.col("a").alias("other"))), "other")
     circles = connected_components(pairs).select(F.col("node").alias("uid"), F.col("component").alias("circle"))
     sizes = circles.groupBy("circle").agg(F.count(F.lit(1)).alias("circle_size"))
     return (core_numbers(links).join(circles, "uid").join(sizes, "circle")

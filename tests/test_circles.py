@@ -93,6 +93,15 @@ def test_passes_leave_links_in_place(spark, monkeypatch):
     assert key == "from" and steps.count() == 6 and {kind for _, kind in steps.dtypes} == {"bigint", "double"}
 
 
+def test_rounds_leave_links_in_place(spark, monkeypatch):
+    """Core numbers are looked up where the links lie."""
+    keys = []
+    monkeypatch.setattr(circles, "laid_out", lambda df, key: keys.append(key) or laid_out(df, key))
+    rows = circles.match_circles(spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "source string, target string")).collect()
+    assert {tuple(r) for r in rows} == {("a", 2, "a", 4, 2), ("b", 2, "a", 4, 2), ("c", 3, "a", 4, 2), ("d", 1, "a", 4, 1)}
+    assert keys == ["other"]
+
+
 def test_circles_of_small_graphs(spark):
     pick = np.random.default_rng(3)
     random = [(f"r{a}", f"r{b}") for a, b in pick.integers(0, 40, (110, 2))]
