@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duet.functions.components import stored
 from duet.functions.expressions import coerce_numeric, mutual_match
 from duet.operators.prepare import cast_strict, conform_columns, in_cohort, select_available
 
@@ -28,14 +29,21 @@ def compare_cohorts(export: DataFrame, cohorts: Mapping[str, Mapping[str, object
     named = {name for conditions in cohorts.values() for name in conditions} - {"match"}
     rows = conform_columns(select_available(export, list(dict.fromkeys([*WHOLE, "like", *sorted(named)]))), required=["like"])
     complete = F.expr(" and ".join(f"{c} is not null" for c in ("dec", "dec_o", "iid", "pid")))
-    # Incomplete rows get nulls.  Asking for values makes each column be checked, also those that no cohort needs.
-    typed = cast_strict(rows, WHOLE, complete).where(" and ".join(f"{c} is not null" for c in WHOLE)).withColumn("match", mutual_match())
-    member = F.array_compact(F.array(*(F.when(in_cohort(conditions), F.lit(name)) for name, conditions in cohorts.items())))
-    found = (typed.select("iid", "dec", coerce_numeric("like").alias("like"), F.struct("wave", F.least("iid", "pid"), F.greatest("iid", "pid")).alias("meeting"),
-                          F.explode(member).alias("cohort"))
-             .groupBy("cohort").agg(F.count(F.lit(1)).alias("encounters"), F.count_distinct("iid").alias("people"), F.count_distinct("meeting").alias("meetings"),
-                                    (100 * F.avg("dec")).alias("yes_rate"), F.avg("like").alias("mean_like")))
-    grid = export.sparkSession.createDataFrame([(name,) for name in cohorts], "cohort string")
-    return F.broadcast(grid).join(found, "cohort", "left").select(
-        "cohort", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("encounters", "people", "meetings")),
-        F.coalesce("yes_rate", F.lit(0.0)).alias("yes_rate"), "mean_like")
+    # Incomplete rows get nulls.  Storing the values checks each column, also those that no cohort needs, and reads their
+    # text once: otherwise it would be parsed again in every condition.
+    typed = stored(cast_strict(rows, WHOLE, complete)).where(" and ".join(f"{c} is not null" for c in WHOLE)).withColumn("match", mutual_match())
+    flags = [f"in_{k}" for k in range(len(cohorts))]
+    rows = typed.select("iid", "wave", F.least("iid", "pid").alias("lo"), F.greatest("iid", "pid").alias("hi"), "dec", coerce_numeric("like").alias("like"),
+                        *(in_cohort(conditions).alias(flag) for flag, conditions in zip(flags, cohorts.values())))
+
+    # People and meetings are marked with their cohorts once each, instead of once more for every cohort and count.
+    def distinct(name: str, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.bool_or(flag).alias(flag) for flag in flags)).agg(F.array(*(F.count_if(flag) for flag in flags)).alias(name))
+
+    sums = rows.agg(F.array(*(F.struct(F.count_if(flag).alias("encounters"), F.avg(F.when(F.col(flag), F.col("dec"))).alias("yes"),
+                                       F.avg(F.when(F.col(flag), F.col("like"))).alias("mean_like")) for flag in flags)).alias("sums"))
+    names = F.array(*(F.lit(name) for name in cohorts)).alias("names")
+    found = sums.crossJoin(distinct("people", "iid")).crossJoin(distinct("meetings", "wave", "lo", "hi")).select(
+        F.inline(F.arrays_zip(names, "sums", "people", "meetings")))
+    return found.select(F.col("names").alias("cohort"), "sums.encounters", "people", "meetings",
+                        F.coalesce(100 * F.col("sums.yes"), F.lit(0.0)).alias("yes_rate"), "sums.mean_like")

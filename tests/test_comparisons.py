@@ -35,6 +35,13 @@ def test_cohorts_from_text(spark):
                    "women_turned_down": (0, 0, 0, 0.0, None), "race 3": (2, 2, 1, 50.0, 5.5), "nobody": (0, 0, 0, 0.0, None)}
 
 
+def test_cohorts_parse_text_once(spark):
+    """Counting works on stored numbers; no condition parses the export's text again."""
+    rows = [("1.0", "2.0", "7.0", "1.0", "1.0", "0.0", "3", "5.5")]
+    plan = cohorts.compare_cohorts(text_cards(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert "no number in column" not in plan
+
+
 @pytest.mark.parametrize("column", ["iid", "pid", "wave", "gender", "dec", "dec_o"])
 def test_cohorts_refuse_what_is_no_number(spark, column):
     good = dict(iid="1", pid="2", wave="7", gender="1", dec="1", dec_o="0", race="3", like="5")
